@@ -88,3 +88,27 @@ def ntile_from_rank(rank: str, size: str, k: int) -> F.Column:
     big = rem * (q + 1)
     return (F.when(r < big, F.floor(r / (q + 1)) + 1)
              .otherwise(F.floor((r - big) / F.greatest(q, F.lit(1))) + 1 + rem)).cast("int")
+
+
+def running_total(df: DataFrame, group_cols: list[str], order_cols: list[str], value_cols: list[str],
+                  suffix: str = "_cum", partitions: int | None = None) -> DataFrame:
+    """Inclusive running sums of ``value_cols`` inside each group in a unique order.
+
+    Skew-safe: rows are range-partitioned on (group, order), so one large group is
+    spread over several partitions; each partition sums locally and the totals of the
+    earlier partitions of the same group -- a table of one row per (partition, group)
+    -- are added back.
+    """
+    n = _partitions(df, partitions)
+    keys = group_cols + order_cols
+    numbered = cut_lineage(df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()))
+    w_local = (Window.partitionBy("_pid", *group_cols).orderBy(*order_cols)
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = numbered.select("*", *[F.sum(v).over(w_local).alias(f"_loc_{v}") for v in value_cols])
+    part_tot = numbered.groupBy("_pid", *group_cols).agg(*[F.sum(v).alias(f"_tot_{v}") for v in value_cols])
+    w_prev = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = part_tot.select("_pid", *group_cols, *[
+        F.coalesce(F.sum(f"_tot_{v}").over(w_prev), F.lit(0)).alias(f"_off_{v}") for v in value_cols])
+    out = local.join(offsets, ["_pid", *group_cols])
+    return out.select(*df.columns, *[(F.col(f"_loc_{v}") + F.col(f"_off_{v}")).alias(f"{v}{suffix}")
+                                     for v in value_cols])
