@@ -8,10 +8,8 @@ For a family key K with tag t and a column c:
 both null when c or K is null in the row.  The families are data (a table of
 arguments), not code.
 
-Plan: each (c, K) pair is an aggregate (partial + final, so a hot key is
-pre-combined map-side) joined back onto a thin frame ``(instance_id, keys)``.
-One HyperLogLog pass sizes all pair tables; small ones are broadcast (the thin
-frame is not shuffled for them), large ones (user x item, ...) shuffle-join.
+Plan: all pairs are handled in one long frame (see :func:`count_ratio`), so
+the number of stages does not grow with the number of pairs.
 """
 
 from __future__ import annotations
@@ -21,7 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicklog.operators.joins import BROADCAST_ROWS, estimate_distinct, maybe_broadcast
+from clicklog.operators.joins import BROADCAST_ROWS
+from clicklog.session import cut_lineage
 from clicklog.schema import KEY
 
 ITEM_ATTRS = ("item_id", "item_brand_id", "item_city_id", "item_price_level",
@@ -88,42 +87,56 @@ def count_ratio(df: DataFrame, families: list[CountFamily], key: str = KEY,
                 broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``key`` plus the cnt/prob columns of ``families``, one output row per input row.
 
-    ``key`` must be unique in ``df``; counts are ``count(key)`` over all rows of ``df``.
-    """
-    needed: list[str] = []
-    for fam in families:
-        for c in (fam.key, fam.numerator_key, *fam.columns):
-            if c and c not in needed:
-                needed.append(c)
-    thin = df.select(key, *needed)
+    ``key`` must be unique in ``df``; counts are rows of ``df``.
 
-    key_sets: dict[str, list[str]] = {}
-    for fam in families:
-        key_sets[f"den:{fam.key}"] = [fam.key]
-        for c in fam.columns:
-            key_sets[f"num:{c}:{fam.numerator_key or fam.key}"] = [c, fam.numerator_key or fam.key]
-    sizes = estimate_distinct(thin, key_sets)
+    Plan (a fixed number of stages for any number of pairs):
 
-    out = thin
-    outputs: list[str] = []
-    for fam in families:
-        den = thin.groupBy(fam.key).agg(F.count(key).alias("_den"))
-        nk = fam.numerator_key or fam.key
-        for c in fam.columns:
-            cnt_name, prob_name = fam.names(c)
-            num = thin.groupBy(c, nk).agg(F.count(key).alias(cnt_name))
-            if nk == fam.key:
-                table = (num.join(maybe_broadcast(den, sizes[f"den:{fam.key}"], broadcast_rows), fam.key)
-                            .where(F.col(c).isNotNull() & F.col(fam.key).isNotNull())
-                            .select(c, fam.key, cnt_name, (F.col(cnt_name) / F.col("_den")).alias(prob_name)))
-                out = out.join(maybe_broadcast(table, sizes[f"num:{c}:{nk}"], broadcast_rows), [c, fam.key], "left")
-            else:
-                num = num.where(F.col(c).isNotNull() & F.col(nk).isNotNull())
-                out = (out.join(maybe_broadcast(num, sizes[f"num:{c}:{nk}"], broadcast_rows), [c, nk], "left")
-                          .join(maybe_broadcast(den.where(F.col(fam.key).isNotNull()),
-                                                sizes[f"den:{fam.key}"], broadcast_rows), fam.key, "left")
-                          .withColumn(cnt_name, F.when(F.col(fam.key).isNotNull(), F.col(cnt_name)))
-                          .withColumn(prob_name, F.col(cnt_name) / F.col("_den"))
-                          .drop("_den"))
-            outputs.extend([cnt_name, prob_name])
-    return out.select(key, *[F.col(n).cast("bigint" if n.endswith("_cnt") else "double").alias(n) for n in outputs])
+    1. unpivot every row into one long row per pair: (key, pair, c, numerator K, K);
+    2. aggregate numerator and denominator counts per (pair, values) -- partial
+       aggregation combines hot groups map-side -- and materialise the two small
+       tables in the checkpoint folder, which also sizes them exactly;
+    3. join the long rows to them: pairs whose tables are under ``broadcast_rows``
+       are broadcast-joined (no shuffle of the long rows), the rest shuffle-join
+       (adaptive execution splits skewed partitions);
+    4. pivot back to one row per key.
+    """
+    pairs = [(fam, c) for fam in families for c in fam.columns]
+    cells = [F.struct(F.lit(i).alias("_pair"), F.col(c).cast("bigint").alias("_c"),
+                      F.col(fam.numerator_key or fam.key).cast("bigint").alias("_nk"),
+                      F.col(fam.key).cast("bigint").alias("_dk"))
+             for i, (fam, c) in enumerate(pairs)]
+    long = df.select(key, F.explode(F.array(*cells)).alias("_cell")).select(key, "_cell.*")
+
+    num = cut_lineage(long.where(F.col("_c").isNotNull() & F.col("_nk").isNotNull())
+                          .groupBy("_pair", "_c", "_nk").agg(F.count(F.lit(1)).alias("_cnt")))
+    den = cut_lineage(long.where(F.col("_dk").isNotNull())
+                          .groupBy("_pair", "_dk").agg(F.count(F.lit(1)).alias("_den")))
+    sizes: dict[int, int] = {}
+    for table in (num, den):
+        for r in table.groupBy("_pair").agg(F.count(F.lit(1)).alias("n")).collect():
+            sizes[r["_pair"]] = max(sizes.get(r["_pair"], 0), r["n"])
+    small = [i for i in range(len(pairs)) if sizes.get(i, 0) <= broadcast_rows]
+    large = [i for i in range(len(pairs)) if sizes.get(i, 0) > broadcast_rows]
+
+    def attach(ids: list[int], hint) -> DataFrame:
+        part = long.where(F.col("_pair").isin(ids))
+        n_side = hint(num.where(F.col("_pair").isin(ids)))
+        d_side = hint(den.where(F.col("_pair").isin(ids)))
+        return (part.join(n_side, ["_pair", "_c", "_nk"], "left")
+                    .join(d_side, ["_pair", "_dk"], "left"))
+
+    parts = []
+    if small:
+        parts.append(attach(small, F.broadcast))
+    if large:
+        parts.append(attach(large, lambda t: t))
+    joined = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    cnt = F.when(F.col("_den").isNotNull(), F.col("_cnt"))
+    joined = joined.select(key, "_pair", cnt.alias("_cnt"), (cnt / F.col("_den")).alias("_prob"))
+
+    aggs = []
+    for i, (fam, c) in enumerate(pairs):
+        cnt_name, prob_name = fam.names(c)
+        aggs.append(F.max(F.when(F.col("_pair") == i, F.col("_cnt"))).cast("bigint").alias(cnt_name))
+        aggs.append(F.max(F.when(F.col("_pair") == i, F.col("_prob"))).cast("double").alias(prob_name))
+    return joined.groupBy(key).agg(*aggs)
