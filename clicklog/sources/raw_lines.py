@@ -29,12 +29,22 @@ def trimmed(line: Column) -> Column:
     return F.regexp_replace(line, _EDGE_WS, "")
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def file_headers(lines: DataFrame) -> DataFrame:
+    """(file_name, _header_text): the trimmed line 1 of each file present in ``lines``."""
+    return (lines.where(F.col("line_no") == 1)
+                 .select("file_name", trimmed(F.col("line")).alias("_header_text")))
+
+
+def classify_lines(lines: DataFrame, known_headers: DataFrame | None = None) -> DataFrame:
     """Add ``_text`` (trimmed), ``_fields``, ``_header`` fields and ``kind``:
-    'header', 'blank', 'valid' or 'rejected', plus ``reason`` for rejected lines."""
+    'header', 'blank', 'valid' or 'rejected', plus ``reason`` for rejected lines.
+
+    ``known_headers`` adds headers of files whose line 1 was delivered earlier.
+    """
     text = trimmed(F.col("line"))
-    headers = (lines.where(F.col("line_no") == 1)
-                    .select("file_name", trimmed(F.col("line")).alias("_header_text")))
+    headers = file_headers(lines)
+    if known_headers is not None:
+        headers = headers.unionByName(known_headers).dropDuplicates(["file_name"])
     df = (lines.withColumn("_text", text)
                .join(headers, "file_name", "left")
                .withColumn("_header", F.split(F.col("_header_text"), _SEPARATOR))
