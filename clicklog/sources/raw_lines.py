@@ -6,8 +6,9 @@ split on runs of spaces and tabs (a no-break space is not a separator).  Empty
 lines and lines equal to the header are skipped; a data line is valid when it
 has the header's field count and every field parses in its column's type.
 
-The header of each file is joined to its lines (one row per file); parsing is a
-projection, so the whole job is a scan plus two small shuffles.
+The header of each file (one row per file, with its column positions) is joined
+to its lines; parsing is a projection, so the whole job is a scan plus two small
+shuffles.
 """
 
 from __future__ import annotations
@@ -36,22 +37,28 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 def classify_lines(lines: DataFrame, known_headers: DataFrame | None = None) -> DataFrame:
-    """Add ``_text`` (trimmed), ``_fields``, ``_header`` fields and ``kind``:
-    'header', 'blank', 'valid' or 'rejected', plus ``reason`` for rejected lines.
+    """Add ``_text`` (trimmed), ``_fields``, one raw ``_v_<column>`` per log column and
+    ``kind``: 'header', 'blank', 'valid' or 'rejected', plus ``reason`` for rejected lines.
 
     ``known_headers`` adds headers of files whose line 1 was delivered earlier.
+
+    The line is trimmed and split once, below the join, so later checks only index
+    the split array; the header's field count and column positions are resolved in
+    the one-row-per-file header table, not per line.
     """
-    text = trimmed(F.col("line"))
     headers = file_headers(lines)
     if known_headers is not None:
         headers = headers.unionByName(known_headers).dropDuplicates(["file_name"])
-    df = (lines.withColumn("_text", text)
-               .join(headers, "file_name", "left")
-               .withColumn("_header", F.split(F.col("_header_text"), _SEPARATOR))
-               .withColumn("_fields", F.split(F.col("_text"), _SEPARATOR)))
-    # Each column's raw field once, as its own column, so the checks below reuse it.
-    df = df.select("*", *[_field(F.col("_header"), F.col("_fields"), n).alias(f"_v_{n}") for n in LOG_COLUMNS])
-    count_ok = F.size("_fields") == F.size("_header")
+    header_fields = F.split(F.col("_header_text"), _SEPARATOR)
+    headers = headers.select(
+        "file_name", "_header_text", F.size(header_fields).alias("_header_size"),
+        *[F.array_position(header_fields, n).cast("int").alias(f"_pos_{n}") for n in LOG_COLUMNS])
+    split_lines = (lines.withColumn("_text", trimmed(F.col("line")))
+                        .withColumn("_fields", F.split(F.col("_text"), _SEPARATOR)))
+    df = split_lines.join(headers, "file_name", "left")
+    df = df.select(*split_lines.columns, "_header_text", "_header_size",
+                   *[_field(F.col(f"_pos_{n}")).alias(f"_v_{n}") for n in LOG_COLUMNS])
+    count_ok = F.size("_fields") == F.col("_header_size")
     values_ok = _values_parse()
     kind = (F.when(F.col("_text") == "", "blank")
              .when(F.col("_text") == F.col("_header_text"), "header")
@@ -62,9 +69,8 @@ def classify_lines(lines: DataFrame, known_headers: DataFrame | None = None) ->
     return df.withColumn("kind", kind).withColumn("reason", reason)
 
 
-def _field(header: Column, fields: Column, name: str) -> Column:
-    pos = F.array_position(header, name)
-    return F.when(pos > 0, F.get(fields, (pos - 1).cast("int")))
+def _field(pos: Column) -> Column:
+    return F.when(pos > 0, F.get(F.col("_fields"), pos - 1))
 
 
 def _parses(value: Column, dtype: T.DataType) -> Column:
