@@ -92,13 +92,17 @@ def count_ratio(df: DataFrame, families: list[CountFamily], key: str = KEY,
     Plan (a fixed number of stages for any number of pairs):
 
     1. unpivot every row into one long row per pair: (key, pair, c, numerator K, K);
-    2. aggregate numerator and denominator counts per (pair, values) -- partial
-       aggregation combines hot groups map-side -- and materialise the two small
-       tables in the checkpoint folder, which also sizes them exactly;
+    2. count rows per (pair, values) in one pass -- partial aggregation combines
+       hot groups map-side -- and derive the numerator and denominator tables
+       from it; all three are materialised in the checkpoint folder, which also
+       sizes them exactly;
     3. join the long rows to them: pairs whose tables are under ``broadcast_rows``
        are broadcast-joined (no shuffle of the long rows), the rest shuffle-join
        (adaptive execution splits skewed partitions);
-    4. pivot back to one row per key.
+    4. pivot each of the two groups back to one row per key and join the halves
+       on the key.  The broadcast half keeps the key partitioning of ``df`` (a
+       de-duplicated frame is already hash-partitioned by key), so its pivot adds
+       no exchange; only the long rows of the large pairs are shuffled.
     """
     pairs = [(fam, c) for fam in families for c in fam.columns]
     cells = [F.struct(F.lit(i).alias("_pair"), F.col(c).cast("bigint").alias("_c"),
@@ -107,10 +111,13 @@ def count_ratio(df: DataFrame, families: list[CountFamily], key: str = KEY,
              for i, (fam, c) in enumerate(pairs)]
     long = df.select(key, F.explode(F.array(*cells)).alias("_cell")).select(key, "_cell.*")
 
-    num = cut_lineage(long.where(F.col("_c").isNotNull() & F.col("_nk").isNotNull())
-                          .groupBy("_pair", "_c", "_nk").agg(F.count(F.lit(1)).alias("_cnt")))
-    den = cut_lineage(long.where(F.col("_dk").isNotNull())
-                          .groupBy("_pair", "_dk").agg(F.count(F.lit(1)).alias("_den")))
+    # One pass over the input: counts per (pair, c, numerator key, key); the
+    # numerator and denominator tables are re-aggregations of it.
+    stats = cut_lineage(long.groupBy("_pair", "_c", "_nk", "_dk").agg(F.count(F.lit(1)).alias("_n")))
+    num = cut_lineage(stats.where(F.col("_c").isNotNull() & F.col("_nk").isNotNull())
+                           .groupBy("_pair", "_c", "_nk").agg(F.sum("_n").alias("_cnt")))
+    den = cut_lineage(stats.where(F.col("_dk").isNotNull())
+                           .groupBy("_pair", "_dk").agg(F.sum("_n").alias("_den")))
     sizes: dict[int, int] = {}
     for table in (num, den):
         for r in table.groupBy("_pair").agg(F.count(F.lit(1)).alias("n")).collect():
@@ -125,18 +132,23 @@ def count_ratio(df: DataFrame, families: list[CountFamily], key: str = KEY,
         return (part.join(n_side, ["_pair", "_c", "_nk"], "left")
                     .join(d_side, ["_pair", "_dk"], "left"))
 
-    parts = []
+    def pivot(ids: list[int], hint) -> DataFrame:
+        joined = attach(ids, hint)
+        cnt = F.when(F.col("_den").isNotNull(), F.col("_cnt"))
+        joined = joined.select(key, "_pair", cnt.alias("_cnt"), (cnt / F.col("_den")).alias("_prob"))
+        aggs = []
+        for i in ids:
+            fam, c = pairs[i]
+            cnt_name, prob_name = fam.names(c)
+            aggs.append(F.max(F.when(F.col("_pair") == i, F.col("_cnt"))).cast("bigint").alias(cnt_name))
+            aggs.append(F.max(F.when(F.col("_pair") == i, F.col("_prob"))).cast("double").alias(prob_name))
+        return joined.groupBy(key).agg(*aggs)
+
+    # Every input row yields one long row per pair, so both halves hold every key.
+    halves = []
     if small:
-        parts.append(attach(small, F.broadcast))
+        halves.append(pivot(small, F.broadcast))
     if large:
-        parts.append(attach(large, lambda t: t))
-    joined = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    cnt = F.when(F.col("_den").isNotNull(), F.col("_cnt"))
-    joined = joined.select(key, "_pair", cnt.alias("_cnt"), (cnt / F.col("_den")).alias("_prob"))
-
-    aggs = []
-    for i, (fam, c) in enumerate(pairs):
-        cnt_name, prob_name = fam.names(c)
-        aggs.append(F.max(F.when(F.col("_pair") == i, F.col("_cnt"))).cast("bigint").alias(cnt_name))
-        aggs.append(F.max(F.when(F.col("_pair") == i, F.col("_prob"))).cast("double").alias(prob_name))
-    return joined.groupBy(key).agg(*aggs)
+        halves.append(pivot(large, lambda t: t))
+    wide = halves[0] if len(halves) == 1 else halves[0].join(halves[1], key)
+    return wide.select(key, *feature_names(families))

@@ -103,6 +103,25 @@ def test_count_ratio_null_rule(spark):
     assert got[3] == (None, None) and got[4] == (None, None) and got[5] == (1, 1.0)
 
 
+def test_count_ratio_same_for_broadcast_and_shuffled_pairs(spark):
+    # A hot key (k=1 holds most rows), null keys and null columns, two families.
+    rows = [(i, 1 if i % 5 else 2, i % 3 if i % 7 else None, i % 4, None if i % 11 == 0 else i % 6)
+            for i in range(1, 61)]
+    df = spark.createDataFrame(rows, "instance_id long, k long, c long, j long, d long")
+    fams = [CountFamily("k", "t", ("c", "d")), CountFamily("j", "u", ("c", "d", "k"))]
+    results = []
+    for bound in (10 ** 6, 5, 0):
+        got = count_ratio(df, fams, broadcast_rows=bound)
+        assert got.columns[0] == "instance_id" and got.count() == 60
+        results.append(sorted(tuple(r) for r in got.collect()))
+    assert results[0] == results[1] == results[2]
+    by_id = {r[0]: r for r in results[0]}
+    # Row 1: k=1, c=1; brute force over the frame.
+    same_k = [r for r in rows if r[1] == 1]
+    expect = sum(1 for r in same_k if r[2] == 1)
+    assert by_id[1][1] == expect and math.isclose(by_id[1][2], expect / len(same_k))
+
+
 def test_dedupe_precedence(spark):
     cols = "instance_id long, context_timestamp long, context_page_id int, is_trade int, x string"
     df = spark.createDataFrame([(1, 5, 2, 1, "a"), (1, 5, 1, 1, "b"), (1, 4, 9, 0, "c"), (2, 1, 1, None, "d"),
