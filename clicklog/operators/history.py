@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklog.functions.timeparts import day_of_month, hour_bucket, hour_of_day
-from clicklog.operators.joins import null_safe_join
+from clicklog.operators.joins import BROADCAST_ROWS, null_safe_join
 from clicklog.schema import KEY, TS
+from clicklog.session import cut_lineage
 
 # Width of the time buckets that split one key's clicks for the gap windows.
 GAP_BUCKET_SECONDS = 3600
@@ -75,62 +76,82 @@ def day_first_last_gaps(df: DataFrame, ts: str = TS, key: str = KEY) -> DataFram
     """
     base = df.select(key, ts, "user_id", "item_id", "item_brand_id", "shop_id",
                      day_of_month(ts).alias("_day"))
-    out = base.select(key, ts)
     groups = {"u": ["user_id", "_day"], "b": ["item_brand_id", "user_id", "_day"],
               "s": ["shop_id", "user_id", "_day"]}
-    cols = []
+    # Each group table is joined onto the rows in turn (no re-join by row key).
+    out = base
     for tag, keys in groups.items():
         agg = base.groupBy(*keys).agg(F.min(ts).alias("_gmin"), F.max(ts).alias("_gmax"),
                                       F.count(F.lit(1)).alias("_gn"))
-        joined = null_safe_join(base.select(key, ts, *keys), agg, keys)
+        out = null_safe_join(out, agg, keys)
         first = F.when(F.col("_gn") > 1, F.col(ts) - F.col("_gmin")).otherwise(F.lit(-1))
         last = F.when(F.col("_gn") > 1, F.col("_gmax") - F.col(ts)).otherwise(F.lit(-1))
-        out = out.join(joined.select(key, first.cast("bigint").alias(f"{tag}_day_diffTime_first"),
-                                     last.cast("bigint").alias(f"{tag}_day_diffTime_last")), key)
-        cols += [f"{tag}_day_diffTime_first", f"{tag}_day_diffTime_last"]
+        out = out.select(*base.columns, *[c for c in out.columns if c.endswith("_day_diffTime_first")
+                                          or c.endswith("_day_diffTime_last")],
+                         first.cast("bigint").alias(f"{tag}_day_diffTime_first"),
+                         last.cast("bigint").alias(f"{tag}_day_diffTime_last"))
     # Item-day: first and last row in (user_id, ts, key) order, as the original job sorted.
     ikeys = ["item_id", "_day"]
     order = F.struct("user_id", ts, key)
     iagg = base.groupBy(*ikeys).agg(F.min(order).alias("_first"), F.max(order).alias("_last"),
                                     F.count(F.lit(1)).alias("_gn"))
-    ij = null_safe_join(base.select(key, ts, *ikeys), iagg, ikeys)
+    out = null_safe_join(out, iagg, ikeys)
     ifirst = F.when(F.col("_gn") > 1, F.col(ts) - F.col(f"_first.{ts}")).otherwise(F.lit(-1))
     ilast = F.when(F.col("_gn") > 1, F.col(f"_last.{ts}") - F.col(ts)).otherwise(F.lit(-1))
-    out = out.join(ij.select(key, ifirst.cast("bigint").alias("i_day_diffTime_first"),
-                             ilast.cast("bigint").alias("i_day_diffTime_last")), key)
+    out = out.select("*", ifirst.cast("bigint").alias("i_day_diffTime_first"),
+                     ilast.cast("bigint").alias("i_day_diffTime_last"))
     order_out = ["u_day_diffTime_first", "u_day_diffTime_last", "i_day_diffTime_first", "i_day_diffTime_last",
                  "b_day_diffTime_first", "b_day_diffTime_last", "s_day_diffTime_first", "s_day_diffTime_last"]
     return out.select(key, *order_out)
 
 
-def daily_key_counts(df: DataFrame, key: str, day: str = "day") -> DataFrame:
-    """(key, day, n, prev_day_n, before_n): rows on the day, on day - 1, on all earlier days.
+def daily_key_counts(df: DataFrame, key: str | list[str], day: str = "day") -> DataFrame:
+    """(key..., day, n, prev_day_n, before_n): rows on the day, on day - 1, on all earlier days.
 
     The window runs over the per-(key, day) aggregate, one row per active day of a
     key, so a heavy key never fills a window buffer with its rows.
     """
-    daily = df.where(F.col(key).isNotNull()).groupBy(key, day).agg(F.count(F.lit(1)).alias("n"))
-    w_prev = Window.partitionBy(key).orderBy(day).rangeBetween(-1, -1)
-    w_before = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    return daily.select(key, day, "n",
+    keys = [key] if isinstance(key, str) else list(key)
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    daily = df.where(present).groupBy(*keys, day).agg(F.count(F.lit(1)).alias("n"))
+    w_prev = Window.partitionBy(*keys).orderBy(day).rangeBetween(-1, -1)
+    w_before = Window.partitionBy(*keys).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    return daily.select(*keys, day, "n",
                         F.coalesce(F.sum("n").over(w_prev), F.lit(0)).alias("prev_day_n"),
                         F.coalesce(F.sum("n").over(w_before), F.lit(0)).alias("before_n"))
 
 
 def history_counts(df: DataFrame, keys: dict[str, str], which: str, first_day: int = 19,
-                   last_day: int = 25, key: str = KEY, ts: str = TS) -> DataFrame:
+                   last_day: int = 25, key: str = KEY, ts: str = TS,
+                   broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Per row and key: rows of the same key on the previous day (``which='prev'``) or
     on all earlier days (``which='before'``), only for days in [first_day, last_day].
 
     ``keys`` maps a key column to its output column name.
+
+    Plan: the key columns are unpivoted so every key's per-(key, day) counts come
+    from one aggregate, materialised and sized exactly; each key's table is then
+    joined onto the rows on (key, day) -- broadcast when under ``broadcast_rows``,
+    otherwise shuffled -- one join after the other, with no re-join by row key.
     """
     src = "prev_day_n" if which == "prev" else "before_n"
     base = df.select(key, *keys, day_of_month(ts).alias("day"))
-    out = base.select(key, "day")
+    cells = F.explode(F.array(*[F.struct(F.lit(k).alias("_key"), F.col(k).cast("bigint").alias("_value"))
+                                for k in keys])).alias("_cell")
+    long = base.select("day", cells).select("_cell._key", "_cell._value", "day")
+    tables = cut_lineage(daily_key_counts(long.withColumnRenamed("_value", "_v"), ["_key", "_v"])
+                         .select("_key", "_v", "day", F.col(src).alias("_n")))
+    sizes = {r["_key"]: r["n"] for r in tables.groupBy("_key").agg(F.count(F.lit(1)).alias("n")).collect()}
+    out = base
     for k, name in keys.items():
-        table = daily_key_counts(base, k).select(k, "day", F.col(src).alias(name))
-        side = base.select(key, k, "day").join(table, [k, "day"], "left").select(key, name)
-        out = out.join(side, key)
+        table = tables.where(F.col("_key") == k).select(F.col("_v").alias(f"_{k}_v"), F.col("day").alias("_day"),
+                                                        F.col("_n").alias(name))
+        if sizes.get(k, 0) <= broadcast_rows:
+            table = F.broadcast(table)
+        cond = (F.col(k).cast("bigint") == F.col(f"_{k}_v")) & (F.col("day") == F.col("_day"))
+        out = out.join(table, cond, "left").drop(f"_{k}_v", "_day")
     gate = F.col("day").between(first_day, last_day)
     return out.select(key, *[F.when(gate, F.coalesce(F.col(n), F.lit(0))).cast("bigint").alias(n)
                              for n in keys.values()])
