@@ -22,49 +22,55 @@ from clicklog.session import cut_lineage
 GAP_BUCKET_SECONDS = 3600
 
 
-def neighbour_gaps(df: DataFrame, key: str, ts: str = TS, tie: str = KEY,
-                   bucket_seconds: int = GAP_BUCKET_SECONDS) -> DataFrame:
-    """``(tie, prev_ts, next_ts)``: times of the previous / next row of the same ``key``
-    in (ts, tie) order, null at the ends.  Rows with a null key get nulls.
+def add_neighbour_times(df: DataFrame, key: str, ts: str = TS, tie: str = KEY,
+                        bucket_seconds: int = GAP_BUCKET_SECONDS) -> DataFrame:
+    """``df`` plus ``_<key>_prev_ts`` / ``_<key>_next_ts``: times of the previous / next
+    row of the same ``key`` in (ts, tie) order, null at the ends and for a null key.
+
+    Rows without a key are their own window partition (spread by ``tie``) and never
+    match an edge row, so a common null value does not become one hot group.
     """
-    base = df.select(tie, key, ts).where(F.col(key).isNotNull()).withColumn(
-        "_bucket", F.floor(F.col(ts) / bucket_seconds))
-    w = Window.partitionBy(key, "_bucket").orderBy(ts, tie)
-    inner = (base.withColumn("_prev", F.lag(ts).over(w))
-                 .withColumn("_next", F.lead(ts).over(w)))
+    null_key = F.col(key).isNull()
+    bucket = F.floor(F.col(ts) / bucket_seconds)
+    framed = df.select("*", null_key.alias("_nk"),
+                       F.when(null_key, F.col(tie).cast("bigint")).otherwise(F.col(key).cast("bigint")).alias("_pk"),
+                       bucket.alias("_bucket"))
+    w = Window.partitionBy("_nk", "_pk", "_bucket").orderBy(ts, tie)
+    framed = framed.select("*", F.lag(ts).over(w).alias("_prev"), F.lead(ts).over(w).alias("_next"))
     # One row per (key, bucket): the edge neighbours come from adjacent active buckets.
-    edges = base.groupBy(key, "_bucket").agg(F.min(ts).alias("_bmin"), F.max(ts).alias("_bmax"))
-    wb = Window.partitionBy(key).orderBy("_bucket")
-    edges = edges.select(key, "_bucket",
+    edges = (df.where(~null_key)
+               .groupBy(F.col(key).cast("bigint").alias("_pk"), bucket.alias("_bucket"))
+               .agg(F.min(ts).alias("_bmin"), F.max(ts).alias("_bmax")))
+    wb = Window.partitionBy("_pk").orderBy("_bucket")
+    edges = edges.select(F.lit(False).alias("_nk"), "_pk", "_bucket",
                          F.lag("_bmax").over(wb).alias("_prev_bucket_max"),
                          F.lead("_bmin").over(wb).alias("_next_bucket_min"))
-    return (inner.join(edges, [key, "_bucket"])
-                 .select(tie,
-                         F.coalesce("_prev", "_prev_bucket_max").alias("prev_ts"),
-                         F.coalesce("_next", "_next_bucket_min").alias("next_ts"),
-                         F.col(ts).alias("_ts")))
+    joined = framed.join(edges, ["_nk", "_pk", "_bucket"], "left")
+    prev = F.when(~F.col("_nk"), F.coalesce("_prev", "_prev_bucket_max"))
+    nxt = F.when(~F.col("_nk"), F.coalesce("_next", "_next_bucket_min"))
+    return joined.select(*df.columns, prev.alias(f"_{key}_prev_ts"), nxt.alias(f"_{key}_next_ts"))
 
 
 def click_gaps(df: DataFrame, keys: tuple[str, ...] = ("user_id", "item_id"), ts: str = TS,
                tie: str = KEY) -> DataFrame:
     """Per key: ``<key>_lasttime_diff`` (ts - previous ts, -1 first), ``<key>_nexttime_diff``
     (next ts - ts, -1 last) and ``<key>_nexttime_diff_literal`` (minus the last-time diff,
-    -1 first, the form the original job computed)."""
-    out = df.select(tie)
-    last_cols, next_cols, lit_cols = [], [], []
+    -1 first, the form the original job computed).
+
+    The neighbour times of each key are added to the rows one key after the other,
+    so the rows are never re-joined by ``tie``.
+    """
+    out = df.select(tie, ts, *keys)
     for key in keys:
-        g = neighbour_gaps(df, key, ts, tie)
-        last = F.coalesce(F.col("_ts") - F.col("prev_ts"), F.lit(-1)).cast("bigint")
-        nxt = F.coalesce(F.col("next_ts") - F.col("_ts"), F.lit(-1)).cast("bigint")
-        literal = F.coalesce(F.col("prev_ts") - F.col("_ts"), F.lit(-1)).cast("bigint")
-        g = g.select(tie, last.alias(f"{key}_lasttime_diff"), nxt.alias(f"{key}_nexttime_diff"),
-                     literal.alias(f"{key}_nexttime_diff_literal"))
-        out = out.join(g, tie, "left")
-        last_cols.append(f"{key}_lasttime_diff")
-        next_cols.append(f"{key}_nexttime_diff")
-        lit_cols.append(f"{key}_nexttime_diff_literal")
-    filled = [F.coalesce(F.col(c), F.lit(-1)).cast("bigint").alias(c) for c in last_cols + next_cols + lit_cols]
-    return out.select(tie, *filled)
+        out = add_neighbour_times(out, key, ts, tie)
+    t = F.col(ts)
+    last = [F.coalesce(t - F.col(f"_{k}_prev_ts"), F.lit(-1)).cast("bigint").alias(f"{k}_lasttime_diff")
+            for k in keys]
+    nxt = [F.coalesce(F.col(f"_{k}_next_ts") - t, F.lit(-1)).cast("bigint").alias(f"{k}_nexttime_diff")
+           for k in keys]
+    literal = [F.coalesce(F.col(f"_{k}_prev_ts") - t, F.lit(-1)).cast("bigint").alias(f"{k}_nexttime_diff_literal")
+               for k in keys]
+    return out.select(tie, *last, *nxt, *literal)
 
 
 def day_first_last_gaps(df: DataFrame, ts: str = TS, key: str = KEY) -> DataFrame:

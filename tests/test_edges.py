@@ -82,6 +82,33 @@ def test_gaps_cross_time_buckets(spark):
     assert got == {1: (-1, 5 * hour + 1), 2: (5 * hour + 1, 1), 3: (1, 15 * hour - 2), 4: (15 * hour - 2, -1)}
 
 
+def test_gaps_null_keys_and_brute_force(spark):
+    hour = 3600
+    # Many rows with a null user (a common null must not link rows), repeated times, two keys.
+    rows = [(i, None if i % 3 == 0 else i % 4, (i * 7919) % (30 * hour), None if i % 5 == 0 else i % 6)
+            for i in range(1, 80)]
+    df = spark.createDataFrame(rows, "instance_id long, user_id long, context_timestamp long, item_id long")
+    got = {r["instance_id"]: tuple(r)[1:] for r in click_gaps(df).collect()}
+
+    def gaps(k):
+        out = {}
+        for i, *_ in rows:
+            row = rows[i - 1]
+            if row[k] is None:
+                out[i] = (-1, -1, -1)
+                continue
+            same = sorted((r[2], r[0]) for r in rows if r[k] == row[k])
+            pos = same.index((row[2], i))
+            prev = row[2] - same[pos - 1][0] if pos > 0 else -1
+            nxt = same[pos + 1][0] - row[2] if pos + 1 < len(same) else -1
+            out[i] = (prev, nxt, -prev if pos > 0 else -1)
+        return out
+
+    users, items = gaps(1), gaps(3)
+    expected = {i: (users[i][0], items[i][0], users[i][1], items[i][1], users[i][2], items[i][2]) for i in users}
+    assert got == expected
+
+
 def test_history_counts_gate_and_zero(spark):
     day = 86400
     base = 1773705600  # 2026-03-17 00:00:00 UTC
