@@ -122,6 +122,22 @@ def test_history_counts_gate_and_zero(spark):
     assert before == {1: None, 2: 1, 3: 1, 4: 3, 5: None}
 
 
+def test_band_levels_equal_folded_bins(spark):
+    from clicklog.functions.bins import SHOP_BANDS, band_level
+    values = [None, float("nan"), -1.0, -5.0, 0.0, 1.0, 5.0]
+    for spec in SHOP_BANDS:
+        for i in range(spec.n + 1):
+            edge = (spec.base + spec.step * i) / spec.scale
+            values += [edge, math.nextafter(edge, -math.inf), math.nextafter(edge, math.inf)]
+    df = spark.createDataFrame([(v, v, v, v) for v in values],
+                               ", ".join(f"{s.column} double" for s in SHOP_BANDS))
+    for spec in SHOP_BANDS:
+        x = F.col(spec.column) * F.lit(spec.scale) if spec.scale != 1.0 else F.col(spec.column)
+        folded = fold_levels(bin_closed(x, spec.base, spec.step, spec.n), spec.level1, spec.level2)
+        bad = df.where(~band_level(spec).eqNullSafe(folded)).count()
+        assert bad == 0, spec.name
+
+
 def test_count_ratio_null_rule(spark):
     rows = [(1, 1, 10), (2, 1, 10), (3, 1, None), (4, None, 10), (5, 2, 20)]
     df = spark.createDataFrame(rows, "instance_id long, k long, c long")
