@@ -60,7 +60,9 @@ def click_gaps(df: DataFrame, keys: tuple[str, ...] = ("user_id", "item_id"), ts
     The neighbour times of each key are added to the rows one key after the other,
     so the rows are never re-joined by ``tie``.
     """
-    out = df.select(tie, ts, *keys)
+    # The narrow input is materialised once, so every branch reads it instead of
+    # recomputing whatever produced ``df``.
+    out = cut_lineage(df.select(tie, ts, *keys))
     for key in keys:
         out = add_neighbour_times(out, key, ts, tie)
     t = F.col(ts)
@@ -80,8 +82,8 @@ def day_first_last_gaps(df: DataFrame, ts: str = TS, key: str = KEY) -> DataFram
     Groups are aggregates joined back (null-safe: a null key value is its own group);
     a one-row group gives -1 in both columns.
     """
-    base = df.select(key, ts, "user_id", "item_id", "item_brand_id", "shop_id",
-                     day_of_month(ts).alias("_day"))
+    base = cut_lineage(df.select(key, ts, "user_id", "item_id", "item_brand_id", "shop_id",
+                                 day_of_month(ts).alias("_day")))
     groups = {"u": ["user_id", "_day"], "b": ["item_brand_id", "user_id", "_day"],
               "s": ["shop_id", "user_id", "_day"]}
     # Each group table is joined onto the rows in turn (no re-join by row key).
@@ -143,7 +145,7 @@ def history_counts(df: DataFrame, keys: dict[str, str], which: str, first_day: i
     otherwise shuffled -- one join after the other, with no re-join by row key.
     """
     src = "prev_day_n" if which == "prev" else "before_n"
-    base = df.select(key, *keys, day_of_month(ts).alias("day"))
+    base = cut_lineage(df.select(key, *keys, day_of_month(ts).alias("day")))
     cells = F.explode(F.array(*[F.struct(F.lit(k).alias("_key"), F.col(k).cast("bigint").alias("_value"))
                                 for k in keys])).alias("_cell")
     long = base.select("day", cells).select("_cell._key", "_cell._value", "day")
@@ -165,7 +167,7 @@ def history_counts(df: DataFrame, keys: dict[str, str], which: str, first_day: i
 
 def user_query_counts(df: DataFrame, key: str = KEY, ts: str = TS) -> DataFrame:
     """Rows of the same user on the same day, and in the same day and hour."""
-    base = df.select(key, "user_id", day_of_month(ts).alias("_day"), hour_of_day(ts).alias("_hour"))
+    base = cut_lineage(df.select(key, "user_id", day_of_month(ts).alias("_day"), hour_of_day(ts).alias("_hour")))
     per_day = base.groupBy("user_id", "_day").agg(F.count(F.lit(1)).alias("user_query_day"))
     per_hour = base.groupBy("user_id", "_day", "_hour").agg(F.count(F.lit(1)).alias("user_query_day_hour"))
     out = (null_safe_join(base, per_day, ["user_id", "_day"])
