@@ -27,22 +27,25 @@ MIX = np.random.default_rng(1).integers(0, 2**63, 256, dtype=np.uint64) * np.uin
 Units = tuple[bytes, np.ndarray, np.ndarray]
 
 
-def passages(data: bytes, starts: np.ndarray, ends: np.ndarray, size: int, gram: int):
+def power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of ODD and of its inverse, modulo 2**64: they move a gram's hash to any place."""
+    table = tuple(np.full(n, base, np.uint64) for base in (ODD, pow(ODD, -1, 2**64)))
+    for powers in table:
+        powers[0] = 1
+        np.cumprod(powers, out=powers)
+    return table
+
+
+def passages(data: bytes, starts: np.ndarray, ends: np.ndarray, size: int, gram: int, powers: tuple):
     """(anchor, first, last) arrays: runs of windows of ``size`` units that share an anchor."""
     n = len(starts) - size + 1
     if n < 1:
         return np.zeros((3, 0), np.int64)
-    raw = np.frombuffer(data, np.uint8)
-    powers = np.full(len(raw) + 1, ODD, np.uint64)
-    powers[0] = 1
-    np.cumprod(powers, out=powers)
-    sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(MIX[raw] * powers[:-1], out=sums[1:])
+    up, down = powers
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(MIX[np.frombuffer(data, np.uint8)] * up[:len(data)], out=sums[1:])
     a, b = starts[:len(starts) - gram + 1], ends[gram - 1:]
-    # The sum over a gram, moved to a common power so that it doesn't depend on the place.
-    grams = (sums[b] - sums[a]) * powers[len(raw) - a]
-    # The common power depends on the text's length: undo it.
-    grams *= np.uint64(pow(pow(ODD, len(raw), 2**64), -1, 2**64))
+    grams = (sums[b] - sums[a]) * down[a]
     grams ^= grams >> np.uint64(32)
     grams *= np.uint64(0xD6E8FEB86659FD93)
     keys = grams & np.uint64(2**64 - 2**PLACE_BITS) | np.arange(len(grams), dtype=np.uint64) & np.uint64(2**PLACE_BITS - 1)
@@ -55,10 +58,6 @@ def passages(data: bytes, starts: np.ndarray, ends: np.ndarray, size: int, gram:
     return np.stack([(keys[first] >> np.uint64(PLACE_BITS)).astype(np.int64), first, np.r_[first[1:], n] - 1])
 
 
-def _digest(data: bytes, starts, ends, first: int, last: int, size: int) -> int:
-    return xxhash.xxh3_64_intdigest(data[starts[first]:ends[last + size - 1]]) - 2**63
-
-
 def repeated_ranges(docs: DataFrame, units: Callable[[str | None], Units], size: int, gram: int,
                     judge: Callable[[list[tuple]], list[tuple[list, list]]]) -> DataFrame:
     """(id, ranges) for documents with units to remove; ranges are pairs (from, to) of unit numbers.
@@ -70,15 +69,19 @@ def repeated_ranges(docs: DataFrame, units: Callable[[str | None], Units], size:
     key = docs.schema["id"].dataType.simpleString()
 
     def find(batches):
+        powers = power_table(2**16)
         for batch in batches:
-            parts = []
-            for i, text in zip(batch["id"], batch["text"]):
+            runs, digests = [], []
+            for text in batch["text"]:
                 data, starts, ends = units(text)
-                anchor, first, last = passages(data, starts, ends, size, gram)
-                digest = [_digest(data, starts, ends, a, b, size) for a, b in zip(first.tolist(), last.tolist())]
-                parts.append(pd.DataFrame({"anchor": anchor, "digest": np.array(digest, np.int64), "id": i,
-                                           "first": first, "last": last}))
-            yield pd.concat(parts)
+                if len(data) >= len(powers[0]):
+                    powers = power_table(2 * len(data))
+                runs.append(passages(data, starts, ends, size, gram, powers))
+                a, b = starts[runs[-1][1]].tolist(), ends[runs[-1][2] + size - 1].tolist()
+                digests += [xxhash.xxh3_64_intdigest(data[i:j]) for i, j in zip(a, b)]
+            anchor, first, last = np.concatenate(runs, axis=1) if runs else np.zeros((3, 0), np.int64)
+            yield pd.DataFrame({"anchor": anchor, "digest": np.array(digests, np.uint64).view(np.int64),
+                                "id": batch["id"].repeat([r.shape[1] for r in runs]).to_numpy(), "first": first, "last": last})
 
     found = docs.mapInPandas(find, f"anchor long, digest long, id {key}, first int, last int")
     again = found.groupBy("anchor").count().where("count > 1").select("anchor")

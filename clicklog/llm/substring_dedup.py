@@ -19,8 +19,9 @@ from clicklog.sources.tables import read_table
 def word_units(text: str | None) -> tuple[bytes, np.ndarray, np.ndarray]:
     """Words are runs of anything but ASCII white space, joined by one space."""
     words = (text or "").encode().split()
-    ends = np.cumsum([len(w) + 1 for w in words], dtype=np.int64) - 1
-    return b" ".join(words), ends - np.array([len(w) for w in words], np.int64), ends
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    ends = np.cumsum(sizes + 1) - 1
+    return b" ".join(words), ends - sizes, ends
 
 
 class SuffixAutomaton:
