@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from clicklog.functions.timeparts import day_of_month
 from clicklog.operators import dedupe
-from clicklog.plans.impressions import kept_impressions, kept_train
+from clicklog.plans.impressions import kept_train
 from clicklog.session import work_path
-from clicklog.sources.tables import read_train_log
+from clicklog.sources.tables import read_test_log, read_train_log
 from clicklog.sources.writers import write_table
 from clicklog.schema import KEY
 
@@ -21,7 +21,7 @@ def dedupe_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per impression id of the labelled log by copy precedence."""
-    return kept_train(spark, data_dir)
+    return dedupe.dedupe_by_key(read_train_log(spark, data_dir))
 
 
 def duplicate_key_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def duplicate_key_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impression_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Both logs merged into one keyed impression table, written as Parquet."""
-    merged = kept_impressions(spark, data_dir)
+    merged = dedupe.upsert_impressions(dedupe.stack_sources(read_train_log(spark, data_dir), read_test_log(spark, data_dir)))
     target = out_dir or work_path(spark, "impressions")
     write_table(merged, target)
     return spark.read.parquet(target)

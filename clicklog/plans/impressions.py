@@ -4,6 +4,8 @@
   smallest timestamp, then page, then label).
 * ``kept_impressions``: labelled and unlabelled logs stacked, one row per id,
   a labelled copy beating an unlabelled one.
+
+Copies that tie in the precedence are taken to be exact, so jobs read only the columns they use.
 """
 
 from __future__ import annotations
@@ -15,13 +17,13 @@ from clicklog.sources.tables import read_test_log, read_train_log
 
 
 def kept_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dedupe_by_key(read_train_log(spark, data_dir))
+    return dedupe_by_key(read_train_log(spark, data_dir), total=False)
 
 
 def kept_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return upsert_impressions(stack_sources(read_train_log(spark, data_dir), read_test_log(spark, data_dir)))
+    return upsert_impressions(stack_sources(read_train_log(spark, data_dir), read_test_log(spark, data_dir)), total=False)
 
 
 def kept_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unlabelled log, one row per impression id (smallest timestamp, then page)."""
-    return dedupe_by_key(read_test_log(spark, data_dir))
+    return dedupe_by_key(read_test_log(spark, data_dir), total=False)

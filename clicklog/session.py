@@ -7,7 +7,9 @@ setting is absent, which is the case in local runs and tests.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,15 +49,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="clicklog-ckpt-"))
     return sc.getCheckpointDir()
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path below the shared work folder (the checkpoint folder's parent area)."""
+    """A new path below the shared work folder, another one at each call."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
-    return "/".join([base, "work", *parts])
+    return "/".join([base, "work", *parts, uuid.uuid4().hex])
+
+
+def state_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a stream over ``data_dir`` keeps its progress: the same path at each call in a session."""
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    return "/".join([base, "state", hashlib.sha256(data_dir.encode()).hexdigest()[:16], name])
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clicklog.operators.dedupe import COPY_ORDER
 from clicklog.schema import KEY, LABEL, LOG_SCHEMA, TS
-from clicklog.session import work_path
+from clicklog.session import state_path
 from clicklog.sources import raw_lines
 from clicklog.sources.tables import conform_log
 from clicklog.streaming.keyed import KeyedAggregateSink, KeyedUpsertSink
@@ -23,9 +23,11 @@ _TEST_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LOG_SCHEM
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    """One table of ``data_dir`` as a file stream (one file per micro-batch)."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-            .option("pathGlobFilter", f"{name}.parquet").parquet(data_dir))
+    """One table of ``data_dir`` as a file stream (one file per micro-batch).
+
+    The pattern matches the table's name only; as a pattern it may be a file or a folder of part files.
+    """
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{data_dir}/{name}.parque[t]")
 
 
 def _run(stream: DataFrame, sink, checkpoint: str) -> None:
@@ -48,12 +50,12 @@ def shop_day_sink(base: str) -> KeyedAggregateSink:
         aggs=[F.count(F.lit(1)).alias("impressions"),
               F.count(F.when(F.col(LABEL) == 1, F.lit(1))).alias("purchases"),
               F.countDistinct("user_id").alias("users")],
-        lateness_seconds=LATENESS_SECONDS)
+        lateness_seconds=LATENESS_SECONDS, log=F.col("source"))
 
 
 def shop_day_stream_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per (shop, day): impressions, purchases and distinct users of the resolved impressions."""
-    base = state_dir or work_path(spark, "stream_shop_day")
+    base = state_dir or state_path(spark, data_dir, "stream_shop_day")
     train = conform_log(table_stream(spark, data_dir, "train_log", _LOG_DDL)).withColumn("source", F.lit("train"))
     test = conform_log(table_stream(spark, data_dir, "test_log", _TEST_DDL)).withColumn("source", F.lit("test"))
     sink = shop_day_sink(base)
@@ -74,7 +76,7 @@ def hourly_sink(base: str) -> KeyedAggregateSink:
 
 def hourly_conversion_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per (hour, page): impressions and purchases of the resolved labelled impressions."""
-    base = state_dir or work_path(spark, "stream_hourly")
+    base = state_dir or state_path(spark, data_dir, "stream_hourly")
     stream = conform_log(table_stream(spark, data_dir, "train_log", _LOG_DDL))
     sink = hourly_sink(base)
     _run(stream, sink, f"{base}/checkpoint")
@@ -101,7 +103,7 @@ def ingest_sink(base: str) -> KeyedUpsertSink:
 
 def streaming_log_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Delivered lines streamed into a keyed impression table; bad lines quarantined."""
-    base = state_dir or work_path(spark, "stream_ingest")
+    base = state_dir or state_path(spark, data_dir, "stream_ingest")
     schema = "file_name string, line_no bigint, line string, received_at timestamp"
     stream = table_stream(spark, data_dir, "raw_log_lines", schema)
     sink = ingest_sink(base)

@@ -24,10 +24,12 @@ class KeyedAggregateSink:
 
     def __init__(self, base: str, rows_schema: str, result_schema: str, key: str, order: list[Column],
                  event_seconds: str, group_cols: list[Column], aggs: list[Column],
-                 lateness_seconds: int):
+                 lateness_seconds: int, log: Column | None = None):
         self.rows = VersionedTable(f"{base}/rows", rows_schema)
         self.result = VersionedTable(f"{base}/result", result_schema)
-        self.clock = VersionedTable(f"{base}/max_event", "max_event bigint")
+        # Each log has its own clock: one that runs ahead doesn't make the other's rows late.
+        self.log = F.lit("") if log is None else log
+        self.clock = VersionedTable(f"{base}/max_event", "log string, max_event bigint")
         self.key, self.order = key, order
         self.event_seconds = event_seconds
         self.group_cols, self.aggs = group_cols, aggs
@@ -40,10 +42,9 @@ class KeyedAggregateSink:
         spark = batch.sparkSession
         prev_rows = self.rows.read_before(spark, batch_id)
         prev_result = self.result.read_before(spark, batch_id)
-        prev_clock = self.clock.read_before(spark, batch_id).collect()
-        max_seen = prev_clock[0]["max_event"] if prev_clock else None
-        if max_seen is not None:
-            batch = batch.where(F.col(self.event_seconds) >= F.lit(max_seen - self.lateness))
+        clock = {r["log"]: r["max_event"] for r in self.clock.read_before(spark, batch_id).collect()}
+        for log, latest in clock.items():
+            batch = batch.where((self.log != log) | (F.col(self.event_seconds) >= latest - self.lateness))
         batch = batch.select(*prev_rows.columns)
         merged = keep_first(prev_rows.unionByName(batch), self.key, self.order)
         merged = self.rows.commit(merged, batch_id)
@@ -56,10 +57,9 @@ class KeyedAggregateSink:
             .groupBy(*names).agg(*self.aggs)
         result = prev_result.join(affected, names, "left_anti").unionByName(fresh)
         self.result.commit(result, batch_id)
-        batch_max = batch.agg(F.max(self.event_seconds)).collect()[0][0]
-        seen = [v for v in (max_seen, batch_max) if v is not None]
-        new_max = max(seen) if seen else None
-        self.clock.commit(spark.createDataFrame([(new_max,)], "max_event bigint"), batch_id)
+        for log, latest in batch.groupBy(self.log.alias("log")).agg(F.max(self.event_seconds)).collect():
+            clock[log] = max(latest, clock.get(log, latest))
+        self.clock.commit(spark.createDataFrame(list(clock.items()), "log string, max_event bigint"), batch_id)
 
 
 class KeyedUpsertSink:
