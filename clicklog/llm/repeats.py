@@ -3,7 +3,8 @@
 A window's anchor is the smallest hash among the short grams it holds, so equal windows share
 it.  Neighbouring windows with the same anchor form one passage.  Only passages whose anchor
 occurs again are looked at: equal ones become one row, and a ``judge`` then compares the
-different passages of an anchor, wherever they came from.
+different passages of an anchor, wherever they came from.  An anchor with very many different
+passages would be too much for one task: there each window becomes a passage of its own.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ from clicklog.session import cut_lineage
 
 ODD = 0x9E3779B97F4A7C15
 PLACE_BITS = 24
+# Different passages of one anchor that a task compares at once.
+MOST_COMPARED = 1000
+# Crowded anchors (8 bytes each) that may be broadcast; more are joined by a shuffle.
+MOST_BROADCAST = 1_000_000
 MIX = np.random.default_rng(1).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 # A text as bytes, with where each unit (word or byte) starts and ends.
@@ -58,6 +63,43 @@ def passages(data: bytes, starts: np.ndarray, ends: np.ndarray, size: int, gram:
     return np.stack([(keys[first] >> np.uint64(PLACE_BITS)).astype(np.int64), first, np.r_[first[1:], n] - 1])
 
 
+def recurring(found: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The passages ``found`` whose anchor occurs more than once in ``anchors``."""
+    # Written first: only a join of plain inputs can be split where one anchor has very many rows.
+    again = cut_lineage(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
+    return cut_lineage(found.join(again, "anchor"))
+
+
+def split_crowded(places: DataFrame, docs: DataFrame, units: Callable[[str | None], Units], size: int) -> DataFrame:
+    """``places`` with the passages of crowded anchors replaced by their recurring single windows.
+
+    A single window's anchor is its own hash (below zero, unlike all others), so equal windows
+    meet as copies and no different ones do.
+    """
+    crowded = cut_lineage(places.select("anchor", "digest").distinct().groupBy("anchor").count()
+                          .where(F.col("count") > MOST_COMPARED).select("anchor"))
+    n = crowded.count()
+    if not n:
+        return places
+    if n <= MOST_BROADCAST:
+        crowded = F.broadcast(crowded)
+
+    def single(batches):
+        for batch in batches:
+            rows = []
+            for key, text, runs in zip(batch["id"], batch["text"], batch["runs"]):
+                data, starts, ends = units(text)
+                for run in runs:
+                    for i in range(run["first"], run["last"] + 1):
+                        whole = xxhash.xxh3_128_intdigest(data[starts[i]:ends[i + size - 1]])
+                        rows.append(((whole >> 65) - 2**63, (whole & 2**64 - 1) - 2**63, key, i, i))
+            yield pd.DataFrame(rows, columns=["anchor", "digest", "id", "first", "last"])
+
+    runs = places.join(crowded, "anchor").groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    windows = docs.join(runs, "id").select("id", "text", "runs").mapInPandas(single, places.schema)
+    return places.join(crowded, "anchor", "left_anti").unionByName(recurring(windows, windows))
+
+
 def repeated_ranges(docs: DataFrame, units: Callable[[str | None], Units], size: int, gram: int,
                     judge: Callable[[list[tuple]], list[tuple[list, list]]]) -> DataFrame:
     """(id, ranges) for documents with units to remove; ranges are pairs (from, to) of unit numbers.
@@ -68,24 +110,33 @@ def repeated_ranges(docs: DataFrame, units: Callable[[str | None], Units], size:
     """
     key = docs.schema["id"].dataType.simpleString()
 
-    def find(batches):
+    def scan(batches):
+        """Each batch with its texts' units and passages."""
         powers = power_table(2**16)
         for batch in batches:
-            runs, digests = [], []
-            for text in batch["text"]:
-                data, starts, ends = units(text)
-                if len(data) >= len(powers[0]):
-                    powers = power_table(2 * len(data))
-                runs.append(passages(data, starts, ends, size, gram, powers))
-                a, b = starts[runs[-1][1]].tolist(), ends[runs[-1][2] + size - 1].tolist()
+            texts = [units(text) for text in batch["text"]]
+            longest = max((len(data) for data, *_ in texts), default=0)
+            if longest >= len(powers[0]):
+                powers = power_table(2 * longest)
+            yield batch, texts, [passages(*text, size, gram, powers) for text in texts]
+
+    def find_anchors(batches):
+        for _, _, runs in scan(batches):
+            yield pd.DataFrame({"anchor": np.concatenate([r[0] for r in runs]) if runs else np.zeros(0, np.int64)})
+
+    def find(batches):
+        for batch, texts, runs in scan(batches):
+            digests = []
+            for (data, starts, ends), run in zip(texts, runs):
+                a, b = starts[run[1]].tolist(), ends[run[2] + size - 1].tolist()
                 digests += [xxhash.xxh3_64_intdigest(data[i:j]) for i, j in zip(a, b)]
             anchor, first, last = np.concatenate(runs, axis=1) if runs else np.zeros((3, 0), np.int64)
             yield pd.DataFrame({"anchor": anchor, "digest": np.array(digests, np.uint64).view(np.int64),
                                 "id": batch["id"].repeat([r.shape[1] for r in runs]).to_numpy(), "first": first, "last": last})
 
     found = docs.mapInPandas(find, f"anchor long, digest long, id {key}, first int, last int")
-    again = found.groupBy("anchor").count().where("count > 1").select("anchor")
-    places = cut_lineage(found.join(again, "anchor"))
+    anchors = docs.select("text").mapInPandas(find_anchors, "anchor long")
+    places = split_crowded(recurring(found, anchors), docs, units, size)
     kinds = places.groupBy("anchor", "digest").agg(F.count("id").alias("copies"), F.min(F.struct("id", "first", "last")).alias("at"))
 
     def read(batches):

@@ -1,12 +1,15 @@
 """Remove byte strings that occurred earlier in the corpus, found by suffix arrays.
 
-The suffixes of an anchor's different passages are sorted by grouping: suffixes that share a
-Lyndon prefix form a group, groups are refined from the largest down by way of each suffix's
-previous smaller one, and the order inside the groups then follows in one pass.
+The suffixes of an anchor's different passages are sorted by grouping: suffixes with the same
+longest Lyndon prefix form a group, groups take their places from the largest down, and the
+order inside all groups follows in one pass along each suffix's previous smaller one.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from operator import ne
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -17,54 +20,37 @@ from clicklog.sources.tables import read_table
 
 
 def suffix_array(text: bytes) -> list[int]:
-    """The starts of all suffixes in sorted order; ``text`` must end in a byte smaller than all others."""
+    """The starts of all suffixes in sorted order.
+
+    ``text`` holds one or more strings, each closed by a zero byte and free of others.  The
+    closing bytes come first, in order of place.
+    """
     n = len(text)
-    group, members = [0] * n, {}  # a group is named by the rank of its first suffix
-    by_byte: dict[int, list[int]] = {}
-    for i, byte in enumerate(text):
-        by_byte.setdefault(byte, []).append(i)
-    rank = 0
-    for byte in sorted(by_byte):
-        own = by_byte[byte]
-        members[rank] = set(own)
-        for i in own:
-            group[i] = rank
-        rank += len(own)
+    prefix = [b""] * n  # the longest Lyndon word each suffix starts with
+    after = list(range(1, n + 1))  # where it ends
     before = [-1] * n  # the nearest earlier suffix of a smaller group
-    current = n
-    while current > 0:
-        current -= 1
-        if current not in members:
-            continue
-        pointed: dict[int, int] = {}
-        for i in sorted(members[current]):
-            j = i - 1
-            while j >= 0 and group[j] >= current:
-                j = before[j]
-            before[i] = j
-            if j >= 0:
-                pointed[j] = pointed.get(j, 0) + 1
-        moves: dict[tuple[int, int], list[int]] = {}
-        for j, times in pointed.items():
-            moves.setdefault((-times, group[j]), []).append(j)
-        for (_, old), own in sorted(moves.items()):
-            rest = members[old]
-            if len(own) == len(rest):
-                continue
-            rest.difference_update(own)
-            new = old + len(rest)
-            members[new] = set(own)
-            for j in own:
-                group[j] = new
-    order, free = [-1] * n, dict.fromkeys(members, 0)
-    placed = [False] * n
-    order[0], placed[n - 1] = n - 1, True
-    for i in range(n):
-        j = order[i] - 1
+    for i in range(n - 2, -1, -1):
+        if text[i]:
+            j = i + 1
+            own = text[i:j]
+            while own < prefix[j]:
+                before[j] = i
+                j = after[j]
+                own = text[i:j]
+            prefix[i], after[i] = own, j
+    members = Counter(prefix)
+    free, end = {}, n  # each group's next free place
+    for word in sorted(members, reverse=True):
+        end -= members[word]
+        free[word] = end
+    order = [i for i in range(n) if not text[i]] + [-1] * (n - members[b""])
+    placed = [not byte for byte in text]
+    for i in order:  # filled further on while it is read
+        j = i - 1
         while j >= 0 and not placed[j]:
-            g = group[j]
-            order[g + free[g]] = j
-            free[g] += 1
+            word = prefix[j]
+            order[free[word]] = j
+            free[word] += 1
             placed[j] = True
             j = before[j]
     return order
@@ -76,38 +62,35 @@ def byte_units(text: str | None) -> tuple[bytes, np.ndarray, np.ndarray]:
     return data, starts, starts + 1
 
 
+# Bytes of UTF-8 stay below 255, so that all can move up by one and leave zero for the ends.
+UP = bytes(min(b + 1, 255) for b in range(256))
+
+
 def later_windows(own: list[tuple], size: int) -> list[tuple[list, list]]:
     """For each passage (content, copies, id, first): windows seen earlier in another one, and all others."""
-    counts = [len(content) - size + 1 for content, *_ in own]
-    elsewhere = [np.zeros(n, bool) for n in counts]
-    if len(own) > 1:
-        # Bytes 254 and 255 never occur in UTF-8, so that all bytes can move up by one.
-        text = b"\x01".join(bytes(c.translate(UP)) for c, *_ in own) + b"\x00"
-        at = [(p, o) for p, (c, *_) in enumerate(own) for o in range(len(c) + 1)]
-        run: list[tuple[int, int]] = []
-        last = None
-
-        def settle():
-            if len(run) > 1:
-                first = min(run, key=lambda w: (own[w[0]][2], own[w[0]][3] + w[1]))
-                for p, o in run:
-                    elsewhere[p][o] = (p, o) != first
-
-        for start in suffix_array(text):
-            p, o = at[start]
-            if o >= counts[p]:
-                continue
-            window = text[start:start + size]
-            if window != last:
-                settle()
-                run.clear()
-                last = window
-            run.append((p, o))
-        settle()
-    return [(offsets(e), offsets(~e) if copies > 1 else []) for e, (_, copies, *_) in zip(elsewhere, own)]
-
-
-UP = bytes(min(b + 2, 255) for b in range(256))
+    if len(own) == 1:
+        n = len(own[0][0]) - size + 1
+        return [([], [0, n - 1] if own[0][1] > 1 else [])]
+    # In order of place, so that the smallest start of equal windows is their first place.
+    places = sorted(range(len(own)), key=lambda p: own[p][2:])
+    text = b"".join(own[p][0].translate(UP) + b"\0" for p in places)
+    ends = np.cumsum([len(own[p][0]) + 1 for p in places])
+    able = np.ones(len(text), bool)
+    for end in ends.tolist():
+        able[end - size:end] = False
+    order = np.array(suffix_array(text))
+    starts = order[able[order]]
+    windows = [text[s:s + size] for s in starts.tolist()]
+    new = np.flatnonzero([True, *map(ne, windows, windows[1:])])
+    first = np.minimum.reduceat(starts, new).repeat(np.diff(np.r_[new, len(starts)]))
+    seen = np.zeros(len(text), bool)
+    seen[starts] = starts != first
+    out: list = [None] * len(own)
+    for p, end in zip(places, ends.tolist()):
+        content, copies, *_ = own[p]
+        flags = seen[end - len(content) - 1:end - size]
+        out[p] = offsets(flags), offsets(~flags) if copies > 1 else []
+    return out
 
 
 def remove_earlier_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 100,

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from clicklog.llm import (decontaminate, embedding_links, graph, language_id, line_dedup, packing, page_text, simhash,
+from clicklog.llm import (decontaminate, embedding_links, graph, language_id, line_dedup, packing, page_text, repeats, simhash,
                           substring_dedup, suffix_dedup, toxicity)
 
 RNG = random.Random(3)
@@ -71,6 +71,25 @@ def test_suffix_array_is_sorted():
         assert suffix_dedup.suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_suffix_array_of_several_strings():
+    for _ in range(200):
+        text = b"".join(bytes(RNG.choices(b"abc", k=RNG.randint(0, 9))) + b"\x00" for _ in range(RNG.randint(1, 6)))
+        key = lambda i: [(byte, 0 if byte else i + k) for k, byte in enumerate(text[i:])]
+        assert suffix_dedup.suffix_array(text) == sorted(range(len(text)), key=key)
+
+
+@pytest.mark.parametrize("broadcast", [0, 10])
+def test_crowded_anchors_lose_nothing(spark, monkeypatch, broadcast):
+    shared = words(60)
+    docs = spark.createDataFrame([(i, f"{words(40)} {shared} {words(40)}") for i in range(12)], "doc_id long, text string")
+    operators = substring_dedup.remove_shared_passages, suffix_dedup.remove_earlier_strings
+    whole = [by_id(remove(docs)) for remove in operators]
+    monkeypatch.setattr(repeats, "MOST_COMPARED", 3)
+    monkeypatch.setattr(repeats, "MOST_BROADCAST", broadcast)
+    assert [by_id(remove(docs)) for remove in operators] == whole
+    assert all(row.n_removed == 60 for row in whole[0].values())
+
+
 def test_benchmark_hits(spark, docs, none, texts):
     item = " ".join(texts[8].split()[100:130])
     items = spark.createDataFrame([(1, item), (2, "Never seen, " + words(20)), (3, None), (4, "ünï-çödé"), (1, item)],
