@@ -21,16 +21,15 @@ def _asc_last(name: str) -> Column:
     return F.col(name).asc_nulls_last()
 
 
-def keep_first(df: DataFrame, key: str | list[str], order: list[Column], total: bool = True) -> DataFrame:
+def keep_first(df: DataFrame, key: str | list[str], order: list[Column]) -> DataFrame:
     """One row per ``key``: the first row by ``order``, ties broken over every other column.
 
     The tie-break over all remaining columns makes the choice total, so exact
-    copies collapse and the result is independent of row order.  Without ``total``
-    rows that tie in ``order`` must be exact copies; then only the columns that the
-    caller goes on to use are read and shuffled.
+    copies collapse and the result is independent of row order.  It also means that
+    every column of ``df`` is read and shuffled: select those needed beforehand.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    rest = [c for c in df.columns if c not in keys] if total else []
+    rest = [c for c in df.columns if c not in keys]
     w = Window.partitionBy(*keys).orderBy(*order, *[_asc_last(c) for c in rest])
     return (df.withColumn("_copy_rank", F.row_number().over(w))
               .filter(F.col("_copy_rank") == 1)
@@ -42,11 +41,10 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def dedupe_by_key(df: DataFrame, key: str = KEY, order_cols: list[str] | None = None,
-                  total: bool = True) -> DataFrame:
+def dedupe_by_key(df: DataFrame, key: str = KEY, order_cols: list[str] | None = None) -> DataFrame:
     """One row per impression id: smallest timestamp, then page, then label (nulls last)."""
     order = [_asc_last(c) for c in (order_cols or COPY_ORDER)]
-    return keep_first(df, key, order, total)
+    return keep_first(df, key, order)
 
 
 def stack_sources(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -55,7 +53,7 @@ def stack_sources(train: DataFrame, test: DataFrame) -> DataFrame:
                  .unionByName(test.withColumn("source", F.lit("test")), allowMissingColumns=True))
 
 
-def upsert_impressions(stacked: DataFrame, key: str = KEY, total: bool = True) -> DataFrame:
+def upsert_impressions(stacked: DataFrame, key: str = KEY) -> DataFrame:
     """One row per impression id of a stacked log: a train copy beats a test copy,
     then the copy precedence of :func:`dedupe_by_key` applies.
 
@@ -63,7 +61,7 @@ def upsert_impressions(stacked: DataFrame, key: str = KEY, total: bool = True) -
     """
     source_rank = F.when(F.col("source") == "train", 0).when(F.col("source") == "test", 1).otherwise(2)
     order = [source_rank.asc()] + [_asc_last(c) for c in COPY_ORDER]
-    return keep_first(stacked, key, order, total)
+    return keep_first(stacked, key, order)
 
 
 def duplicate_key_flags(df: DataFrame, key: str = KEY) -> DataFrame:

@@ -47,12 +47,12 @@ def _split(df: DataFrame, first_day: int, holdout_day: int) -> DataFrame:
 def split_by_day_window(spark: SparkSession, data_dir: str, first_day: int = 18,
                         holdout_day: int = 24) -> DataFrame:
     """Days first_day..holdout_day-1 -> 'train', holdout_day -> 'test'; other days left out."""
-    return _split(kept_train(spark, data_dir), first_day, holdout_day)
+    return _split(kept_train(spark, data_dir, []), first_day, holdout_day)
 
 
 def split_by_day_cut(spark: SparkSession, data_dir: str, holdout_day: int = 24) -> DataFrame:
     """Days before holdout_day -> 'train', holdout_day -> 'test'; later days left out."""
     day = day_of_month("context_timestamp")
-    return (kept_train(spark, data_dir).select(KEY, day.alias("day"))
+    return (kept_train(spark, data_dir, []).select(KEY, day.alias("day"))
             .where(F.col("day") <= holdout_day)
             .withColumn("split", F.when(F.col("day") == holdout_day, "test").otherwise("train")))

@@ -18,12 +18,12 @@ from clicklog.functions.timeparts import time_part_columns
 from clicklog.operators import counts
 from clicklog.operators.counts import count_ratio
 from clicklog.plans.impressions import kept_impressions, kept_train
-from clicklog.schema import KEY
+from clicklog.schema import ITEM_LEVELS, KEY, LIST_COLUMNS, SHOP_SCORES, USER_CODES
 
 
 def list_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Element counts of the category, property and predicted-category lists."""
-    df = kept_train(spark, data_dir)
+    df = kept_train(spark, data_dir, LIST_COLUMNS)
     return df.select(KEY,
                      list_length("item_category_list").alias("category_len"),
                      list_length("item_property_list").alias("property_len"),
@@ -32,27 +32,28 @@ def list_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixed list positions as columns: cat_1..2, prop_0..9, pred_0..4."""
-    return kept_train(spark, data_dir).select(KEY, *list_pieces())
+    return kept_train(spark, data_dir, LIST_COLUMNS).select(KEY, *list_pieces())
 
 
 def profile_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page, gender, age, occupation, star and delivery-band flags."""
-    return kept_train(spark, data_dir).select(KEY, *profile_flag_columns())
+    return kept_train(spark, data_dir, [*USER_CODES, "shop_score_delivery"]).select(KEY, *profile_flag_columns())
 
 
 def categorical_crosses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digit-concatenation crosses of item levels and of imputed user codes."""
-    return kept_train(spark, data_dir).select(KEY, *cross_columns())
+    return kept_train(spark, data_dir, ITEM_LEVELS[:3] + USER_CODES).select(KEY, *cross_columns())
 
 
 def time_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """UTC date-time text, day, hour and two hour buckets."""
-    return kept_train(spark, data_dir).select(KEY, *time_part_columns())
+    return kept_train(spark, data_dir, []).select(KEY, *time_part_columns())
 
 
 def shop_score_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows without missing shop scores, with four three-level bands and the normal-shop flag."""
-    return kept_train(spark, data_dir).where(missing_score_filter()).select(KEY, *shop_level_columns())
+    rows = kept_train(spark, data_dir, [*SHOP_SCORES, "shop_review_positive_rate"])
+    return rows.where(missing_score_filter()).select(KEY, *shop_level_columns())
 
 
 def shop_level_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +66,10 @@ def shop_level_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _count_job(families):
+    columns = {c for f in families for c in (f.key, f.numerator_key, *f.columns)}
+
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return count_ratio(kept_impressions(spark, data_dir), families)
+        return count_ratio(kept_impressions(spark, data_dir, columns), families)
     return job
 
 

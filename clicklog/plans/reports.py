@@ -13,7 +13,7 @@ from clicklog.schema import KEY, LABEL
 
 def daily_conversion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: impressions, purchases, conversion rate, distinct users, items, shops."""
-    df = kept_train(spark, data_dir).withColumn("day", day_of_month("context_timestamp"))
+    df = kept_train(spark, data_dir, ["user_id", "item_id", "shop_id"]).withColumn("day", day_of_month("context_timestamp"))
     return (df.groupBy("day").agg(
         F.count(F.lit(1)).alias("impressions"),
         F.count(F.when(F.col(LABEL) == 1, F.lit(1))).alias("purchases"),
@@ -48,4 +48,4 @@ def top_properties(df: DataFrame, k: int = 20) -> DataFrame:
 
 
 def approx_top_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_properties(kept_train(spark, data_dir))
+    return top_properties(kept_train(spark, data_dir, ["item_property_list"]))

@@ -18,7 +18,7 @@ HOLDOUT_DAY = 24
 
 def holdout_labels(spark: SparkSession, data_dir: str, day: int = HOLDOUT_DAY) -> DataFrame:
     """(instance_id, label) of the kept labelled rows of the hold-out day."""
-    return (kept_train(spark, data_dir).where(day_of_month("context_timestamp") == day)
+    return (kept_train(spark, data_dir, []).where(day_of_month("context_timestamp") == day)
             .select(KEY, F.col(LABEL).alias("label")))
 
 
