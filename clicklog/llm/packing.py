@@ -12,6 +12,8 @@ import os
 import random
 import unicodedata
 import zlib
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,6 +33,8 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # Texts with special tokens, or letters whose lower case depends on their place, are encoded whole.
 WHOLE = regex.compile(r"<\||[Σİ]")
 WORDS_KEPT = 1_000_000
+# New words encoded as one text, and characters of text looked at together.
+WORDS_AT_ONCE, CHARS_AT_ONCE = 1000, 1_000_000
 
 
 class WordEncoder:
@@ -42,37 +46,66 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def __call__(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
-        if WHOLE.search(text):
-            return self._encode([text])[0]
-        words = WORD.findall(unicodedata.normalize("NFC", text).lower())
-        new = [w for w in set(words) if w not in self.known]
-        if new:
-            if len(self.known) > WORDS_KEPT:
-                self.known.clear()
-                new = list(set(words))
-            self.known.update(zip(new, self._encode(new)))
-        return b"".join(map(self.known.__getitem__, words))
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode many words as one text and cut its ids where a word ends."""
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            some = words[at:at + WORDS_AT_ONCE]
+            ids = self._encode([" ".join(some)])[0]
+            ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+            if len(ends) == len(some):
+                data = ids.tobytes()
+                self.known.update(zip(some, map(data.__getitem__, map(slice, [0, *ends], ends))))
+            else:
+                self.known.update(zip(some, (i.tobytes() for i in self._encode(some))))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """For each text its ids as little-endian unsigned 32-bit numbers."""
+        split = [None if WHOLE.search(t) else WORD.findall(unicodedata.normalize("NFC", t).lower()) for t in texts]
+        words = set().union(*filter(None, split))
+        if len(self.known) > WORDS_KEPT:
+            self.known.clear()
+        self._learn(list(words.difference(self.known)))
+        return [self._encode([text])[0].tobytes() if own is None else b"".join(map(self.known.__getitem__, own))
+                for text, own in zip(texts, split)]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks that a Python process runs, so that words stay known."""
+    return WordEncoder(path)
+
+
+def portions(texts: list[str]) -> Iterator[list[str]]:
+    """The texts in order, in lists of about CHARS_AT_ONCE characters."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        size += len(text)
+        if size >= CHARS_AT_ONCE:
+            yield texts[start:i + 1]
+            start, size = i + 1, 0
+    yield texts[start:]
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
                  capacity: int = CAPACITY) -> DataFrame:
     """(id, piece, start, length, ids_crc32): each document's tokens and an end mark, cut every ``capacity``."""
     def cut(batches):
-        encode = WordEncoder(tokenizer)
+        encoder, end = word_encoder(tokenizer), np.uint32(END_ID).tobytes()
         for batch in batches:
-            rows = []
-            for key, text in zip(batch["id"], batch["text"]):
-                ids = encode(text or "") + np.uint32(END_ID).tobytes()
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at:at + 4 * capacity]
-                    rows.append((key, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+            rows, keys = [], iter(batch["id"])
+            for texts in portions([text or "" for text in batch["text"]]):
+                for ids, key in zip(encoder.encode(texts), keys):
+                    ids += end
+                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
+                        part = ids[at:at + 4 * capacity]
+                        rows.append((key, piece, at // 4, len(part) // 4, zlib.crc32(part)))
             yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32"])
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

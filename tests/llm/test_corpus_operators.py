@@ -131,13 +131,14 @@ def test_components_of_a_chain(spark):
 
 
 def test_packing_places_every_token_once(docs, none, texts):
+    assert [len(p) for p in packing.portions(["a" * 600_000] * 5)] == [2, 2, 1]
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = packing.pack_documents(docs, path).toPandas()
     encode = packing.WordEncoder(path)
     for i, text in enumerate(texts):
         ids = encode.tokenizer.encode(text or "", add_special_tokens=False).ids
         assert rows[rows.doc_id == i].length.sum() == len(ids) + 1
-        assert encode(text or "") == np.array(ids, "<u4").tobytes()
+        assert encode.encode([text or ""]) == [np.array(ids, "<u4").tobytes()]
     for _, own in rows.sort_values("offset").groupby("sequence_id"):
         assert own.offset.tolist() == [0, *own.length.cumsum()[:-1]] and own.length.sum() <= packing.CAPACITY
     assert rows.sequence_id.nunique() <= -(-rows.length.sum() // packing.CAPACITY) + 1
