@@ -96,11 +96,12 @@ def count_ratio(df: DataFrame, families: list[CountFamily], key: str = KEY,
        hot groups map-side -- and derive the numerator and denominator tables
        from it; all three are materialised in the checkpoint folder, which also
        sizes them exactly;
-    3. join the long rows to them: pairs whose tables are under ``broadcast_rows``
-       are broadcast-joined (no shuffle of the long rows), the rest shuffle-join
-       (adaptive execution splits skewed partitions);
-    4. pivot each of the two groups back to one row per key and join the halves
-       on the key.  The broadcast half keeps the key partitioning of ``df`` (a
+    3. join the long rows to them: the smallest tables, ``broadcast_rows`` rows in
+       all, are broadcast (no shuffle of the long rows), the rest shuffle-join
+       (adaptive execution splits skewed partitions).  Numerators and denominators
+       are sized apart, so a few large groups are never the keys of a shuffle;
+    4. pivot each group of pairs back to one row per key and join the parts
+       on the key.  The broadcast part keeps the key partitioning of ``df`` (a
        de-duplicated frame is already hash-partitioned by key), so its pivot adds
        no exchange; only the long rows of the large pairs are shuffled.
     """
@@ -118,22 +119,30 @@ def count_ratio(df: DataFrame, families: list[CountFamily], key: str = KEY,
                            .groupBy("_pair", "_c", "_nk").agg(F.sum("_n").alias("_cnt")))
     den = cut_lineage(stats.where(F.col("_dk").isNotNull())
                            .groupBy("_pair", "_dk").agg(F.sum("_n").alias("_den")))
-    sizes: dict[int, int] = {}
-    for table in (num, den):
-        for r in table.groupBy("_pair").agg(F.count(F.lit(1)).alias("n")).collect():
-            sizes[r["_pair"]] = max(sizes.get(r["_pair"], 0), r["n"])
-    small = [i for i in range(len(pairs)) if sizes.get(i, 0) <= broadcast_rows]
-    large = [i for i in range(len(pairs)) if sizes.get(i, 0) > broadcast_rows]
-
-    def attach(ids: list[int], hint) -> DataFrame:
+
+    def shuffled(table: DataFrame) -> set[int]:
+        """Pairs beyond ``broadcast_rows`` in all, counted from the smallest table on."""
+        rows, out = 0, set()
+        for r in sorted(table.groupBy("_pair").count().collect(), key=lambda r: r["count"]):
+            rows += r["count"]
+            if rows > broadcast_rows:
+                out.add(r["_pair"])
+        return out
+
+    large_num, large_den = shuffled(num), shuffled(den)
+    groups: dict[tuple[bool, bool], list[int]] = {}
+    for i in range(len(pairs)):
+        groups.setdefault((i in large_num, i in large_den), []).append(i)
+
+    def attach(ids: list[int], shuffle_num: bool, shuffle_den: bool) -> DataFrame:
         part = long.where(F.col("_pair").isin(ids))
-        n_side = hint(num.where(F.col("_pair").isin(ids)))
-        d_side = hint(den.where(F.col("_pair").isin(ids)))
-        return (part.join(n_side, ["_pair", "_c", "_nk"], "left")
-                    .join(d_side, ["_pair", "_dk"], "left"))
+        n_side = num.where(F.col("_pair").isin(ids))
+        d_side = den.where(F.col("_pair").isin(ids))
+        return (part.join(n_side if shuffle_num else F.broadcast(n_side), ["_pair", "_c", "_nk"], "left")
+                    .join(d_side if shuffle_den else F.broadcast(d_side), ["_pair", "_dk"], "left"))
 
-    def pivot(ids: list[int], hint) -> DataFrame:
-        joined = attach(ids, hint)
+    def pivot(ids: list[int], shuffle_num: bool, shuffle_den: bool) -> DataFrame:
+        joined = attach(ids, shuffle_num, shuffle_den)
         cnt = F.when(F.col("_den").isNotNull(), F.col("_cnt"))
         joined = joined.select(key, "_pair", cnt.alias("_cnt"), (cnt / F.col("_den")).alias("_prob"))
         aggs = []
@@ -144,11 +153,9 @@ def count_ratio(df: DataFrame, families: list[CountFamily], key: str = KEY,
             aggs.append(F.max(F.when(F.col("_pair") == i, F.col("_prob"))).cast("double").alias(prob_name))
         return joined.groupBy(key).agg(*aggs)
 
-    # Every input row yields one long row per pair, so both halves hold every key.
-    halves = []
-    if small:
-        halves.append(pivot(small, F.broadcast))
-    if large:
-        halves.append(pivot(large, lambda t: t))
-    wide = halves[0] if len(halves) == 1 else halves[0].join(halves[1], key)
+    # Every input row yields one long row per pair, so each part holds every key.
+    parts = [pivot(ids, *how) for how, ids in sorted(groups.items())]
+    wide = parts[0]
+    for part in parts[1:]:
+        wide = wide.join(part, key)
     return wide.select(key, *feature_names(families))
