@@ -104,9 +104,10 @@ def repeated_ranges(docs: DataFrame, units: Callable[[str | None], Units], size:
                     judge: Callable[[list[tuple]], list[tuple[list, list]]]) -> DataFrame:
     """(id, ranges) for documents with units to remove; ranges are pairs (from, to) of unit numbers.
 
-    ``docs`` has columns id and text.  ``judge`` gets an anchor's different passages as tuples
-    (content, copies, id, first) and returns, for each, the window offsets to remove wherever
-    the passage occurs, and those to remove everywhere but at its first place.
+    ``docs`` has columns id and text; no two rows share an id, and none is null.  ``judge`` gets
+    an anchor's different passages as tuples (content, copies, id, first) and returns, for each,
+    the window offsets to remove wherever the passage occurs, and those to remove everywhere but
+    at its first place.
     """
     key = docs.schema["id"].dataType.simpleString()
 
