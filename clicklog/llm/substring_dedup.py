@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklog.llm.repeats import covered, offsets, repeated_ranges
-from clicklog.llm.row_keys import with_row_key
+from clicklog.llm.row_keys import for_each_row
 from clicklog.sources.tables import read_table
 
 
@@ -90,8 +90,8 @@ def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     Every occurrence goes, the first too, also within one document.  Kept words are joined by
     one space.  Null and short texts lose nothing; null gives an empty text.  Rows with the same
-    id are documents of their own, so a row given twice loses its passages in both.  Ids must
-    not be null.  Other columns are not read.
+    id, or with none, are documents of their own, so a row given twice loses its passages in
+    both.  Other columns are not read.
     """
     def judge(own):
         words = [content.split(b" ") for content, *_ in own]
@@ -108,11 +108,13 @@ def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 rows.append((i, b" ".join(w for w, g in zip(words, gone.tolist()) if not g).decode(), len(words), int(gone.sum())))
             yield pd.DataFrame(rows, columns=["id", "text", "n_words", "n_removed"])
 
-    source = with_row_key(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "id")
-    ranges = repeated_ranges(source.select(F.col("row").alias("id"), "text"), word_units, size, gram, judge)
-    return source.join(ranges.withColumnRenamed("id", "row"), "row", "left").select("id", "text", "ranges").mapInPandas(
-        remove, f"id {source.schema['id'].dataType.simpleString()}, text string, n_words long, n_removed long"
-    ).withColumnRenamed("id", id_col)
+    def cut(source):
+        ranges = repeated_ranges(source, word_units, size, gram, judge)
+        key = source.schema["id"].dataType.simpleString()
+        return source.join(ranges, "id", "left").mapInPandas(remove, f"id {key}, text string, n_words long, n_removed long")
+
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return for_each_row(source, cut).withColumnRenamed("id", id_col)
 
 
 def documents_without_shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklog.llm.repeats import covered, offsets, repeated_ranges
-from clicklog.llm.row_keys import with_row_key
+from clicklog.llm.row_keys import for_each_row
 from clicklog.sources.tables import read_table
 
 
@@ -98,11 +98,11 @@ def remove_earlier_strings(docs: DataFrame, id_col: str = "doc_id", text_col: st
                            gram: int = 16) -> DataFrame:
     """(id, kept, n_bytes, n_removed, n_spans): UTF-8 bytes left when strings of ``size`` bytes stay only at their first place.
 
-    The first place has the smallest id, then the smallest start.  ``kept`` is binary, as a cut
+    The first place has the smallest id (null before all others), then the smallest start.  ``kept`` is binary, as a cut
     may fall inside a character.  Null counts as empty.  Rows with the same id are documents of
     their own, in an order that follows from their texts: of a row given twice, one keeps what a
-    single one would, and the other loses every string of ``size`` bytes.  Ids must not be null.
-    Other columns are not read.
+    single one would, and the other loses every string of ``size`` bytes.  Other columns are
+    not read.
     """
     def remove(batches):
         for batch in batches:
@@ -113,12 +113,13 @@ def remove_earlier_strings(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 rows.append((i, data[~gone].tobytes(), len(data), int(gone.sum()), len(offsets(gone)) // 2))
             yield pd.DataFrame(rows, columns=["id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    source = with_row_key(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "id")
-    ranges = repeated_ranges(source.select(F.col("row").alias("id"), "text"), byte_units, size, gram,
-                             lambda own: later_windows(own, size))
-    return source.join(ranges.withColumnRenamed("id", "row"), "row", "left").select("id", "text", "ranges").mapInPandas(
-        remove, f"id {source.schema['id'].dataType.simpleString()}, kept binary, n_bytes long, n_removed long, n_spans long"
-    ).withColumnRenamed("id", id_col)
+    def cut(source):
+        ranges = repeated_ranges(source, byte_units, size, gram, lambda own: later_windows(own, size))
+        key = source.schema["id"].dataType.simpleString()
+        return source.join(ranges, "id", "left").mapInPandas(remove, f"id {key}, kept binary, n_bytes long, n_removed long, n_spans long")
+
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return for_each_row(source, cut).withColumnRenamed("id", id_col)
 
 
 def documents_without_earlier_strings(spark: SparkSession, data_dir: str) -> DataFrame:

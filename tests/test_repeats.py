@@ -60,3 +60,8 @@ def test_unique_ids(spark):
 def test_row_given_twice(spark):
     docs = corpus()
     check(spark, docs[:1] + docs)
+
+
+def test_null_id(spark):
+    docs = corpus()
+    check(spark, [(None, docs[0][1])] + docs)
