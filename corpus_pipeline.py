@@ -17,9 +17,13 @@ from clicklog.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: null texts and texts without a letter."""
+    """Drop documents in no language: null texts and texts without a letter.
+
+    Without labels to learn from, no language is found for any text; those with a letter stay.
+    """
     found = language_id.identify_languages(docs, language_id.training_texts(docs), into="__language")
-    return found.where(F.col("__language.lang") != language_id.UNDETERMINED).drop("__language")
+    has_letter = F.col("text").rlike(r"[\p{L}\p{Nl}\p{No}]")
+    return found.where((F.col("__language.lang") != language_id.UNDETERMINED) | has_letter).drop("__language")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
