@@ -23,11 +23,13 @@ _TEST_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LOG_SCHEM
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    """One table of ``data_dir`` as a file stream (one file per micro-batch).
+    """One table of ``data_dir`` as a file stream; a micro-batch takes all files that are new.
 
+    A table's part files are listed by when their writing ended, which says nothing about the
+    order of their rows.  Read together, no part can make the rows of another one late.
     The pattern matches the table's name only; as a pattern it may be a file or a folder of part files.
     """
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{data_dir}/{name}.parque[t]")
+    return spark.readStream.schema(schema).parquet(f"{data_dir}/{name}.parque[t]")
 
 
 def _run(stream: DataFrame, sink, checkpoint: str) -> None:

@@ -5,7 +5,7 @@ that must win can arrive last.  Each micro-batch therefore merges its rows into
 a keyed impression table by the copy precedence, then recomputes only the
 aggregate groups the batch touched (its own groups and the groups of the copies
 it replaced) and upserts them into the result table.  Rows later than the
-allowed lateness behind the largest event time seen so far are dropped.
+allowed lateness behind the largest event time of earlier micro-batches are dropped.
 """
 
 from __future__ import annotations
