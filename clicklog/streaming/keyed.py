@@ -63,7 +63,11 @@ class KeyedAggregateSink:
 
 
 class KeyedUpsertSink:
-    """``foreachBatch`` function upserting parsed rows into a keyed table."""
+    """``foreachBatch`` function upserting parsed rows into a keyed table.
+
+    Lines of a file whose header hasn't come yet wait among the rejected ones, and are parsed
+    again with each micro-batch until it has.
+    """
 
     def __init__(self, base: str, rows_schema: str, key: str, order: list[Column],
                  transform: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame, DataFrame]],
@@ -78,9 +82,11 @@ class KeyedUpsertSink:
         prev_rows = self.rows.read_before(spark, batch_id)
         prev_headers = self.headers.read_before(spark, batch_id)
         prev_rejects = self.rejects.read_before(spark, batch_id)
-        rows, headers, rejects = self.transform(batch, prev_headers)
+        waiting = prev_rejects.join(prev_headers, "file_name", "left_anti")
+        lines = batch.select("file_name", "line_no", "line").unionByName(waiting.drop("reason"))
+        rows, headers, rejects = self.transform(lines, prev_headers)
+        settled = prev_rejects.join(prev_headers, "file_name", "left_semi")
         merged = keep_first(prev_rows.unionByName(rows.select(*prev_rows.columns)), self.key, self.order)
         self.headers.commit(prev_headers.unionByName(headers).dropDuplicates(["file_name"]), batch_id)
-        self.rejects.commit(prev_rejects.unionByName(rejects).dropDuplicates(["file_name", "line_no"]),
-                            batch_id)
+        self.rejects.commit(settled.unionByName(rejects).dropDuplicates(["file_name", "line_no"]), batch_id)
         self.rows.commit(merged, batch_id)

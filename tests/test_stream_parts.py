@@ -1,4 +1,4 @@
-"""Streams over tables stored as part files that were finished in another order than their rows."""
+"""Streams over tables whose part files were finished, or came, in another order than their rows."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from clicklog.plans import raw_logs
 from clicklog.plans.impressions import kept_impressions, kept_train
 from clicklog.streaming import jobs
 
@@ -39,3 +40,16 @@ def test_no_part_makes_another_late(spark, sf001, scratch):
     daily = jobs.shop_day_stream_counts(spark, scratch, f"{scratch}/daily").drop("users")
     expected = counts(kept_impressions(spark, sf001).withColumn("day", F.dayofmonth(seconds)), "shop_id", "day")
     assert sorted(map(tuple, daily.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_lines_wait_for_their_header(spark, sf001, scratch):
+    lines = spark.read.parquet(f"{sf001}/raw_log_lines.parquet")
+    folder = f"{scratch}/raw_log_lines.parquet"
+    for part in (F.col("line_no") > 9, F.col("line_no").between(2, 9), F.col("line_no") == 1):
+        lines.where(part).coalesce(1).write.mode("append").parquet(folder)
+        streamed = jobs.streaming_log_ingest(spark, scratch, f"{scratch}/state")
+    expected = raw_logs.ingest_raw_log_files(spark, sf001, f"{scratch}/batch")
+    assert sorted(map(str, streamed.collect())) == sorted(map(str, expected.collect()))
+    rejected = jobs.ingest_sink(f"{scratch}/state").rejects.latest(spark)
+    expected = raw_logs.raw_log_quarantine(spark, sf001).select(*rejected.columns)
+    assert sorted(map(str, rejected.collect())) == sorted(map(str, expected.collect()))
