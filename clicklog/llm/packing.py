@@ -186,10 +186,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Pieces lie in their sequence without gaps, in order of id and piece.  Blocks hold about
     PIECES_PER_BLOCK pieces whatever the corpus, and each leaves at most one sequence ill-filled.
+    Every row is a piece of its own, also where ids are null or repeated.
     """
+    # The rows' numbers are written down: a second evaluation could deal them differently.
+    pieces = cut_lineage(pieces.withColumns({"content": F.xxhash64(*pieces.columns), "row": F.monotonically_increasing_id()}))
     blocks = max(1, -(-pieces.count() // PIECES_PER_BLOCK))
-    pieces = pieces.withColumn("block", F.pmod(F.xxhash64("id", "piece", "length"), F.lit(blocks)))
-    packed = (pieces.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("length", "id", "piece"))).alias("own"))
+    own = F.sort_array(F.collect_list(F.struct("length", "id", "piece", "content", "row")))
+    packed = (pieces.groupBy(F.pmod("content", F.lit(blocks)).alias("block"))
+              .agg(F.transform(own, lambda p: F.struct(p["length"].alias("length"), p["row"].alias("row"))).alias("own"))
               .withColumn("island", F.explode(F.array(*map(F.lit, range(ISLANDS)))))
               .withColumn("place", F.lit(None).cast("array<int>")))
     for epoch in range(EPOCHS):
@@ -203,20 +207,19 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             packed = packed.drop("place").join(best, ["block", "island"])
     chosen = packed.groupBy("block").agg(F.min_by(F.struct("own", "place"), F.struct(F.array_max("place"), "island")).alias("x"))
     places = chosen.select("block", F.explode(F.arrays_zip("x.own", "x.place")).alias("p")).selectExpr(
-        "p.own.id", "p.own.piece", "block * 4294967296 + p.place AS sequence_id").distinct()
-    offset = F.expr("sum(length) OVER (PARTITION BY sequence_id ORDER BY id, piece ROWS UNBOUNDED PRECEDING) - length")
-    return pieces.drop("block").join(places, ["id", "piece"]).withColumn("offset", offset)
+        "p.own.row", "block * 4294967296 + p.place AS sequence_id")
+    offset = F.expr("sum(length) OVER (PARTITION BY sequence_id ORDER BY id, piece, content, row ROWS UNBOUNDED PRECEDING) - length")
+    return pieces.join(places, "row").withColumn("offset", offset).drop("row", "content")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
                    capacity: int = CAPACITY) -> DataFrame:
     """Every piece of every document with its place: id, piece, start, length, ids_crc32, sequence_id, offset.
 
-    A null or empty text is its end mark alone.  Ids must be unique and not null.  Only id and
-    text are read.
+    A null or empty text is its end mark alone.  Rows with a null or repeated id are documents
+    of their own.  Only id and text are read.
     """
-    pieces = cut_lineage(token_pieces(docs, tokenizer, id_col, text_col, capacity))
-    return pack_pieces(pieces, capacity).withColumnRenamed("id", id_col)
+    return pack_pieces(token_pieces(docs, tokenizer, id_col, text_col, capacity), capacity).withColumnRenamed("id", id_col)
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklog.llm import decontaminate, language_id, line_dedup, packing, simhash
+from clicklog.llm.row_keys import with_row_key
 from clicklog.session import work_path
 from clicklog.sources.tables import read_table
 
@@ -33,9 +34,10 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    extra = simhash.near_duplicate_groups(docs).where("id != component").select(F.col("id").alias("doc_id"))
-    return docs.join(extra, "doc_id", "left_anti")
+    """Keep one document of each group of near duplicates: the first by id, null before all others."""
+    rows = with_row_key(docs, into="__row")
+    extra = simhash.near_duplicate_groups(rows, "__row").where("id != component").select(F.col("id").alias("__row"))
+    return rows.join(extra, "__row", "left_anti").select(docs.columns)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,3 +19,10 @@ def test_documents_stay_where_no_language_can_be_learned(spark):
         kept = corpus_pipeline.known_language(spark, docs, "")
         assert kept.columns == docs.columns
         assert sorted(r["doc_id"] for r in kept.collect()) == [1, 4]
+
+
+def test_one_document_of_each_group_of_near_duplicates_stays(spark):
+    text, other = "the same few words in every copy", "something else that nobody has copied so far"
+    docs = documents(spark, [(1, text, "en"), (1, text, "en"), (None, other, "en"), (2, text, "en"), (None, other, "en")])
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert sorted(r["text"] for r in kept.collect()) == sorted([text, other])

@@ -1,0 +1,19 @@
+"""Packing of pieces whose ids don't tell them apart."""
+
+from __future__ import annotations
+
+from clicklog.llm.packing import CAPACITY, pack_pieces
+
+
+def test_every_row_has_one_place(spark):
+    given = [(None, 0, 700), (None, 0, 700), (None, 0, 30), (1, 0, 3000), (1, 0, 3000), (2, 0, CAPACITY), (2, 1, 5)]
+    packed = pack_pieces(spark.createDataFrame(given, "id long, piece int, length long"))
+    assert packed.columns == ["id", "piece", "length", "sequence_id", "offset"]
+    rows = packed.collect()
+    assert sorted(map(str, (tuple(r)[:3] for r in rows))) == sorted(map(str, given))
+    for sequence in {r["sequence_id"] for r in rows}:
+        end = 0
+        for r in sorted((r for r in rows if r["sequence_id"] == sequence), key=lambda r: r["offset"]):
+            assert r["offset"] == end
+            end += r["length"]
+        assert end <= CAPACITY
