@@ -21,7 +21,8 @@ from clicklog.llm.example_pages import labelled_pages
 from clicklog.sources.tables import read_table
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
-NAMED = re.compile(r"""\b(class|id|role|data-main|hidden)\s*(?:=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+# A whole attribute at a time, so that nothing inside a value passes for a name.
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?|"[^"]*"|'[^']*'""")
 SPACE = re.compile(r"[ \t\n\r\f\v ]+")
 # Elements whose content is never text of the page.
 SILENT = {"script", "style", "head", "title", "template", "noscript", "svg", "iframe", "textarea", "select", "button",
@@ -104,7 +105,7 @@ def read_page(page: str) -> tuple[list[Block], list[tuple[int, str]]]:
             close("p", {"table", "td", "th", "button"}) if tag not in ("tbody", "thead", "tfoot") else None
             if tag in ENDS:
                 close(*ENDS[tag])
-            names = {m[1]: m[2] or m[3] or m[4] or "" for m in NAMED.finditer(found[3])}
+            names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(found[3]) if m[1]}
             blocks.append(Block(tag, stack[-1][1], names))
             stack.append((tag, len(blocks) - 1))
             links = 0

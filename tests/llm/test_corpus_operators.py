@@ -187,3 +187,11 @@ def test_main_text_of_pages(spark):
     pages = spark.createDataFrame([(1, page), (2, None), (3, ""), (4, "only text")], "page_id long, html string")
     got = {r.page_id: r.text for r in page_text.extract_text(pages).collect()}
     assert got == {1: "A & B\nOne two three.\nFour five six seven.", 2: "", 3: "", 4: "only text"}
+
+
+def test_only_the_attribute_hidden_hides_a_block():
+    shown = ['style="overflow:hidden"', 'aria-hidden="false"', "title='a hidden valley'", "data-x=hidden", 'class="a" title = "x hidden"']
+    hiding = ["hidden", "HIDDEN", 'hidden=""', 'class="a" hidden', "title='x'hidden", "hidden/"]
+    for attributes in shown + hiding:
+        block = page_text.read_page(f"<p {attributes}>text</p>")[0][1]
+        assert block.hidden == (attributes in hiding), attributes
