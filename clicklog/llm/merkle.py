@@ -97,10 +97,11 @@ def merkle_proofs(rows: DataFrame, leaf: str = "leaf", group: str = "lang", orde
     rows.  Columns named like the three new ones are replaced, all others are kept.
     """
     others = F.struct(*[F.col(c) for c in rows.columns if c not in ("subroot", "root", "proof")])
-    leaves = global_rank(rows.select(
+    # Written down first, as ranking reads its input twice: once for a sample.
+    leaves = global_rank(cut_lineage(rows.select(
         # No tree is null, so that joins find all of them, and the one of null comes first.
         F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("")).alias("tree"),
-        F.col(order).alias("order"), F.col(leaf).alias("node"), others.alias("row")), ["tree", "order", "node"])
+        F.col(order).alias("order"), F.col(leaf).alias("node"), others.alias("row"))), ["tree", "order", "node"])
     sizes = cut_lineage(leaves.groupBy("tree").agg(F.min("rank").alias("first"), F.count("rank").alias("size")))
     groups = sizes.count()
     leaves = leaves.join(maybe_broadcast(sizes, groups), "tree").select(
