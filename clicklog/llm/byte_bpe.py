@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -31,7 +31,7 @@ WIDTHS = (4, 8, 16, 32, 64, 128, 256)
 ROWS_AT_ONCE = 20_000
 CHARS_AT_ONCE = 1_000_000
 # Words remembered between texts, and the longest of them.
-WORDS_KEPT, LENGTH_KEPT = 1_000_000, 64
+WORDS_KEPT, LENGTH_KEPT = 300_000, 64
 
 
 class PairTable:
@@ -179,32 +179,41 @@ def portions(texts: list[str]) -> Iterator[list[str]]:
     yield some
 
 
-def encode_texts(text: Column | str, ranks_file: str) -> Column:
-    """A text's token ids as one binary value of little-endian unsigned 32-bit numbers; null counts as empty."""
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def _column(of: Column | str, kind: str, ranks_file: str, values: Callable[[ByteEncoder, list], list],
+            empty: str | bytes = "") -> Column:
+    """A column of what ``values`` makes of an encoder and some texts or ids; null counts as empty."""
+    def apply(batches: Iterator[pd.Series]) -> Iterator[pd.Series | pd.DataFrame]:
         encoder = byte_encoder(ranks_file)
-        for texts in batches:
-            yield pd.Series([ids for some in portions([t or "" for t in texts]) for ids in encoder.encode(some)], dtype=object)
+        for batch in batches:
+            # In portions, so that the results of a batch of long texts are never held together.
+            for some in portions([value or empty for value in batch]):
+                out = values(encoder, some)
+                yield pd.DataFrame(out, columns=["ids", "text"]) if kind.startswith("struct") else pd.Series(out, dtype=object)
+
+    result = pd.DataFrame if kind.startswith("struct") else pd.Series
+    apply.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[result]}
+    return F.pandas_udf(apply, kind)(of)
+
 
-    encode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return F.pandas_udf(encode, "binary")(text)
+def encode_texts(text: Column | str, ranks_file: str) -> Column:
+    """A text's token ids as one binary value of little-endian unsigned 32-bit numbers; null counts as empty."""
+    return _column(text, "binary", ranks_file, ByteEncoder.encode)
 
 
 def decode_ids(ids: Column | str, ranks_file: str) -> Column:
-    """The bytes that token ids in the form of :func:`encode_texts` stand for; null stays null."""
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = byte_encoder(ranks_file)
-        for batch in batches:
-            yield pd.Series([None if i is None else encoder.decode(i) for i in batch], dtype=object)
+    """The bytes that token ids in the form of :func:`encode_texts` stand for; null counts as empty."""
+    return _column(ids, "binary", ranks_file, lambda encoder, some: list(map(encoder.decode, some)), b"")
+
 
-    decode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return F.pandas_udf(decode, "binary")(ids)
+def round_trip(text: Column | str, ranks_file: str) -> Column:
+    """A text's ids and, as ``text``, the bytes that they decode to, in one pass of one Python process."""
+    return _column(text, "struct<ids:binary,text:binary>", ranks_file,
+                   lambda encoder, some: [(ids, encoder.decode(ids)) for ids in encoder.encode(some)])
 
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: its number of tokens, and checksums of its ids and of what they decode to."""
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    docs = read_table(spark, data_dir, "documents").select("doc_id", encode_texts("text", ranks).alias("ids"))
-    return docs.select("doc_id", "ids", decode_ids("ids", ranks).alias("decoded")).select(
-        "doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", round_trip("text", ranks).alias("done"))
+    return docs.select("doc_id", F.expr("octet_length(done.ids) div 4").alias("n_tokens"), F.sha2("done.ids", 256).alias("ids_sha256"),
+                       F.sha2("done.text", 256).alias("decoded_sha256"))

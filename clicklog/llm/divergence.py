@@ -22,7 +22,7 @@ from clicklog.sources.tables import read_table
 LEAST_DOCS, SMOOTHING, SCALE, TOP = 30, 5, 10**9, 50
 TERMS_PER_BLOCK = 20_000
 # Different terms counted in a task before their counts are passed on.
-COUNTED_AT_ONCE = 500_000
+COUNTED_AT_ONCE = 300_000
 # Terms are runs of letters and of all characters beyond ASCII; A-Z become a-z, everything else parts terms.
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 
@@ -30,24 +30,29 @@ LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else
 def term_counts(docs: DataFrame) -> DataFrame:
     """(lang, source, term, uses, docs) for texts with columns lang, source, text."""
     def count(batches):
-        uses, held = Counter(), Counter()
+        counts, size = {}, 0
         for batch in batches:
             for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
-                own = Counter(text.encode().translate(LETTERS).split())
-                for term, n in own.items():
-                    uses[lang, source, term] += n
-                held.update((lang, source, term) for term in own)
-                if len(uses) > COUNTED_AT_ONCE:
-                    yield frame(uses, held)
-                    uses.clear(), held.clear()
-        yield frame(uses, held)
-
-    def frame(uses, held):
-        return pd.DataFrame([(lang, source, term.decode(), n, held[lang, source, term])
-                             for (lang, source, term), n in uses.items()], columns=["lang", "source", "term", "uses", "docs"])
-
-    return (docs.select("lang", "source", "text").mapInPandas(count, "lang string, source string, term string, uses long, docs long")
-            .groupBy("lang", "source", "term").agg(F.sum("uses").alias("uses"), F.sum("docs").alias("docs")))
+                uses, held = counts.setdefault((lang, source), (Counter(), Counter()))
+                own, before = text.encode().translate(LETTERS).split(), len(uses)
+                uses.update(own)
+                held.update(set(own))
+                size += len(uses) - before
+                if size > COUNTED_AT_ONCE:
+                    yield from frames(counts)
+                    counts, size = {}, 0
+        yield from frames(counts)
+
+    def frames(counts):
+        while counts:
+            (lang, source), (uses, held) = counts.popitem()
+            yield pd.DataFrame({"lang": [lang] * len(uses), "source": [source] * len(uses), "term": list(map(bytes.decode, uses)),
+                                "uses": list(uses.values()), "docs": list(map(held.__getitem__, uses))})
+
+    counted = docs.select("lang", "source", "text").mapInPandas(count, "lang string, source string, term string, uses long, docs long")
+    # Dealt by term, so that counting by source and then by language needs one shuffle.
+    return (counted.repartition("lang", "term").groupBy("lang", "source", "term")
+            .agg(F.sum("uses").alias("uses"), F.sum("docs").alias("docs")))
 
 
 def smoothed(count: Column | str, size: Column | str) -> Column:
