@@ -46,6 +46,8 @@ def term_counts(docs: DataFrame) -> DataFrame:
     def frames(counts):
         while counts:
             (lang, source), (uses, held) = counts.popitem()
+            if not uses:
+                continue
             yield pd.DataFrame({"lang": [lang] * len(uses), "source": [source] * len(uses), "term": list(map(bytes.decode, uses)),
                                 "uses": list(uses.values()), "docs": list(map(held.__getitem__, uses))})
 
