@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklog.functions.timeparts import day_of_month
-from clicklog.operators import evaluate
+from clicklog.operators import blend, evaluate
 from clicklog.plans.impressions import kept_train
-from clicklog.session import work_path
+from clicklog.session import cut_lineage, work_path
 from clicklog.sources.tables import read_table
 from clicklog.sources.writers import write_delimited
 from clicklog.schema import KEY, LABEL
@@ -126,3 +126,72 @@ def submission_file_write(spark: SparkSession, data_dir: str, out_dir: str | Non
     target = out_dir or work_path(spark, "submissions_by_run")
     write_delimited(table, target, partition_by=["run_id"])
     return table
+
+
+def usable_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(run_id, instance_id, score): a run's largest score from 0 to 1 for an id; others count as absent."""
+    score = F.col("predicted_score")
+    return (read_table(spark, data_dir, "submissions").where(score.between(0, 1) & ~F.isnan(score))
+            .groupBy("run_id", KEY).agg(F.max(score).alias("score")))
+
+
+def score_arrays(scores: DataFrame, runs: list[str]) -> DataFrame:
+    """(instance_id, scores): one score per run, the mean of the others standing in for an absent one."""
+    own = F.map_from_entries(F.collect_list(F.struct("run_id", "score")))
+    return (scores.groupBy(KEY).agg(F.avg("score").alias("_mean"), own.alias("_own"))
+            .select(KEY, F.array(*[F.coalesce(F.try_element_at("_own", F.lit(r)), "_mean") for r in runs]).alias("scores")))
+
+
+def blended_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Scores of all runs averaged under the weights that do best on the hold-out day.
+
+    Writes the submission file, and the weights and the blend's hold-out loss beside it.
+    """
+    scores = cut_lineage(usable_scores(spark, data_dir))
+    runs = [r.run_id for r in read_table(spark, data_dir, "submissions").select("run_id").distinct().orderBy("run_id").collect()]
+    requests = read_table(spark, data_dir, "test_log").select(KEY).distinct()
+    base = out_dir or work_path(spark, "blended_submission")
+    if not runs:
+        out = requests.select(KEY, F.lit(0.0).alias("predicted_score"))
+        write_delimited(out, f"{base}/submission")
+        return out
+    arrays = cut_lineage(score_arrays(scores, runs))
+    fitted = cut_lineage(arrays.join(holdout_labels(spark, data_dir), KEY).select("scores", "label"))
+    weights = blend.blend_weights(fitted, len(runs))
+    out = cut_lineage(requests.join(arrays, KEY, "left").select(
+        KEY, F.coalesce(blend.weighted("scores", weights), F.lit(0.0)).alias("predicted_score")))
+    write_delimited(out, f"{base}/submission")
+    loss = fitted.agg(F.avg(evaluate.log_loss_terms(F.col("label"), blend.weighted("scores", weights)))).head()[0]
+    spark.createDataFrame([(r, float(w), loss) for r, w in zip(runs, weights)], "run_id string, weight double, log_loss double") \
+        .write.mode("overwrite").json(f"{base}/weights")
+    return out
+
+
+def calibrated_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each run's scores corrected by the rising function that fits the hold-out day's purchases best.
+
+    Writes one submission file per run, and each run's hold-out loss before and after.
+    """
+    scores = cut_lineage(usable_scores(spark, data_dir))
+    fitted = cut_lineage(scores.join(holdout_labels(spark, data_dir), KEY))
+    requests = cut_lineage(read_table(spark, data_dir, "test_log").select(KEY).distinct())
+    base = out_dir or work_path(spark, "calibrated_submission")
+    runs = [r.run_id for r in read_table(spark, data_dir, "submissions").select("run_id").distinct().orderBy("run_id").collect()]
+    out = losses = None
+    for run in runs:
+        model = blend.rising_fit(fitted.where(F.col("run_id") == run))
+        correct = lambda df: (df.withColumn("predicted_score", F.col("score")) if model is None
+                              else model.setPredictionCol("predicted_score").transform(df))
+        own = requests.join(correct(scores.where(F.col("run_id") == run)), KEY, "left").select(
+            F.lit(run).alias("run_id"), KEY, F.col("score").alias("raw_score"),
+            F.coalesce("predicted_score", F.lit(0.0)).alias("predicted_score"))
+        loss = correct(fitted.where(F.col("run_id") == run)).agg(
+            F.lit(run).alias("run_id"), F.avg(evaluate.log_loss_terms(F.col("label"), F.col("score"))).alias("before"),
+            F.avg(evaluate.log_loss_terms(F.col("label"), F.col("predicted_score"))).alias("after"))
+        out, losses = (own, loss) if out is None else (out.unionByName(own), losses.unionByName(loss))
+    if out is None:
+        return spark.createDataFrame([], "run_id string, instance_id bigint, raw_score double, predicted_score double")
+    out = cut_lineage(out)
+    write_delimited(out.select("run_id", KEY, "predicted_score"), f"{base}/submissions", partition_by=["run_id"])
+    losses.write.mode("overwrite").json(f"{base}/log_loss")
+    return out
