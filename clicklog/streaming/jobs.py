@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklog.operators.dedupe import COPY_ORDER
+from clicklog.plans.scoring import holdout_labels
 from clicklog.schema import KEY, LABEL, LOG_SCHEMA, TS
-from clicklog.session import state_path
+from clicklog.session import cut_lineage, state_path
 from clicklog.sources import raw_lines
 from clicklog.sources.tables import conform_log
 from clicklog.streaming.keyed import KeyedAggregateSink, KeyedUpsertSink
+from clicklog.streaming.scoreboard import ScoreboardSink
 
 LATENESS_SECONDS = 36 * 3600
 _LOG_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LOG_SCHEMA.fields)
@@ -111,3 +113,13 @@ def streaming_log_ingest(spark: SparkSession, data_dir: str, state_dir: str | No
     sink = ingest_sink(base)
     _run(stream, sink, f"{base}/checkpoint")
     return sink.rows.latest(spark)
+
+
+def run_scoreboard_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Each scoring run's log-loss on the hold-out day, hour by hour, as its scores came in."""
+    base = state_dir or state_path(spark, data_dir, "stream_scoreboard")
+    stream = table_stream(spark, data_dir, "score_arrivals",
+                          "run_id string, instance_id bigint, predicted_score double, submitted_at timestamp")
+    sink = ScoreboardSink(base, cut_lineage(holdout_labels(spark, data_dir)))
+    _run(stream, sink, f"{base}/checkpoint")
+    return sink.scoreboard(spark)
