@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicklog.operators.joins import maybe_broadcast
 from clicklog.session import cut_lineage
 
 ODD = 0x9E3779B97F4A7C15
@@ -26,6 +27,8 @@ PLACE_BITS = 24
 MOST_COMPARED = 1000
 # Crowded anchors (8 bytes each) that may be broadcast; more are joined by a shuffle.
 MOST_BROADCAST = 1_000_000
+# Documents and numbers in their arrays (16 bytes each at most) that may be sent to all texts.
+MOST_SENT = 4_000_000
 MIX = np.random.default_rng(1).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 # A text as bytes, with where each unit (word or byte) starts and ends.
@@ -67,7 +70,17 @@ def recurring(found: DataFrame, anchors: DataFrame) -> DataFrame:
     """The passages ``found`` whose anchor occurs more than once in ``anchors``."""
     # Written first: only a join of plain inputs can be split where one anchor has very many rows.
     again = cut_lineage(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
-    return cut_lineage(found.join(again, "anchor"))
+    return cut_lineage(found.join(maybe_broadcast(again, again.count()), "anchor"))
+
+
+def with_ranges(docs: DataFrame, ranges: DataFrame, column: str = "ranges", how: str = "left") -> DataFrame:
+    """``docs`` with the array ``column`` of ``ranges``, joined by id.
+
+    Texts are the large side: they stay where they are while the arrays are small enough to be
+    sent to them, and are shuffled otherwise.
+    """
+    size = ranges.agg(F.count("id") + F.sum(F.size(column))).head()[0] or 0
+    return docs.join(maybe_broadcast(ranges, size, MOST_SENT), "id", how)
 
 
 def split_crowded(places: DataFrame, docs: DataFrame, units: Callable[[str | None], Units], size: int) -> DataFrame:
@@ -81,8 +94,7 @@ def split_crowded(places: DataFrame, docs: DataFrame, units: Callable[[str | Non
     n = crowded.count()
     if not n:
         return places
-    if n <= MOST_BROADCAST:
-        crowded = F.broadcast(crowded)
+    crowded = maybe_broadcast(crowded, n, MOST_BROADCAST)
 
     def single(batches):
         for batch in batches:
@@ -96,7 +108,7 @@ def split_crowded(places: DataFrame, docs: DataFrame, units: Callable[[str | Non
             yield pd.DataFrame(rows, columns=["anchor", "digest", "id", "first", "last"])
 
     runs = places.join(crowded, "anchor").groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    windows = docs.join(runs, "id").select("id", "text", "runs").mapInPandas(single, places.schema)
+    windows = with_ranges(docs, cut_lineage(runs), "runs", "inner").select("id", "text", "runs").mapInPandas(single, places.schema)
     return places.join(crowded, "anchor", "left_anti").unionByName(recurring(windows, windows))
 
 
@@ -111,29 +123,29 @@ def repeated_ranges(docs: DataFrame, units: Callable[[str | None], Units], size:
     """
     key = docs.schema["id"].dataType.simpleString()
 
-    def scan(batches):
-        """Each batch with its texts' units and passages."""
+    def scan(texts):
+        """Each text's units and passages.  They take many times the text's size, so one text is held at a time."""
         powers = power_table(2**16)
-        for batch in batches:
-            texts = [units(text) for text in batch["text"]]
-            longest = max((len(data) for data, *_ in texts), default=0)
-            if longest >= len(powers[0]):
-                powers = power_table(2 * longest)
-            yield batch, texts, [passages(*text, size, gram, powers) for text in texts]
+        for text in texts:
+            own = units(text)
+            if len(own[0]) >= len(powers[0]):
+                powers = power_table(2 * len(own[0]))
+            yield own, passages(*own, size, gram, powers)
 
     def find_anchors(batches):
-        for _, _, runs in scan(batches):
-            yield pd.DataFrame({"anchor": np.concatenate([r[0] for r in runs]) if runs else np.zeros(0, np.int64)})
+        for batch in batches:
+            yield pd.DataFrame({"anchor": np.concatenate([np.zeros(0, np.int64), *(run[0] for _, run in scan(batch["text"]))])})
 
     def find(batches):
-        for batch, texts, runs in scan(batches):
-            digests = []
-            for (data, starts, ends), run in zip(texts, runs):
+        for batch in batches:
+            runs, digests = [np.zeros((3, 0), np.int64)], []
+            for (data, starts, ends), run in scan(batch["text"]):
                 a, b = starts[run[1]].tolist(), ends[run[2] + size - 1].tolist()
                 digests += [xxhash.xxh3_64_intdigest(data[i:j]) for i, j in zip(a, b)]
-            anchor, first, last = np.concatenate(runs, axis=1) if runs else np.zeros((3, 0), np.int64)
+                runs.append(run)
+            anchor, first, last = np.concatenate(runs, axis=1)
             yield pd.DataFrame({"anchor": anchor, "digest": np.array(digests, np.uint64).view(np.int64),
-                                "id": batch["id"].repeat([r.shape[1] for r in runs]).to_numpy(), "first": first, "last": last})
+                                "id": batch["id"].repeat([r.shape[1] for r in runs[1:]]).to_numpy(), "first": first, "last": last})
 
     found = docs.mapInPandas(find, f"anchor long, digest long, id {key}, first int, last int")
     anchors = docs.select("text").mapInPandas(find_anchors, "anchor long")
@@ -175,7 +187,7 @@ def repeated_ranges(docs: DataFrame, units: Callable[[str | None], Units], size:
     cut = places.join(judged, ["anchor", "digest"]).withColumn(
         "o", F.when((F.col("id") == F.col("fid")) & (F.col("first") == F.col("ffirst")), F.col("always"))
         .otherwise(F.concat("always", "later")))
-    return (cut.where("size(o) > 0").selectExpr("id", f"transform(o, (x, i) -> first + x + i % 2 * {size}) AS o")
+    return cut_lineage(cut.where("size(o) > 0").selectExpr("id", f"transform(o, (x, i) -> first + x + i % 2 * {size}) AS o")
             .groupBy("id").agg(F.flatten(F.collect_list("o")).alias("ranges")))
 
 

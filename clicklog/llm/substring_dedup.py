@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklog.llm.repeats import covered, offsets, repeated_ranges
+from clicklog.llm.repeats import covered, offsets, repeated_ranges, with_ranges
 from clicklog.llm.row_keys import for_each_row
 from clicklog.sources.tables import read_table
 
@@ -111,7 +111,7 @@ def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     def cut(source):
         ranges = repeated_ranges(source, word_units, size, gram, judge)
         key = source.schema["id"].dataType.simpleString()
-        return source.join(ranges, "id", "left").mapInPandas(remove, f"id {key}, text string, n_words long, n_removed long")
+        return with_ranges(source, ranges).mapInPandas(remove, f"id {key}, text string, n_words long, n_removed long")
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return for_each_row(source, cut).withColumnRenamed("id", id_col)
