@@ -1,146 +1,196 @@
 """Score texts for insults with a subsequence string kernel.
 
 Two words are alike if they share three-letter subsequences; each gap inside one weakens it, so
-an insult with letters inserted or left out stays close to the original.  A support vector
-machine over Nyström features of landmark words separates words that occur in many different
-places of toxic sentences, and in no clean one, from all others.  A text scores as its worst word.
+an insult with letters inserted or left out stays close to the original.  Landmarks are words
+that mark toxic texts.  A sentence is described by how close its words come to each landmark,
+and a support vector machine learns from labelled sentences what that is worth.  A text scores
+as its worst sentence.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicklog.session import cut_lineage
 from clicklog.sources.tables import read_table
 
 DECAY, SPAN = 0.6, 6
 LETTERS = 42  # 0: no letter, 1-26: a-z, 27-39: other letters, 40 and 41: start and end of the word
 TRIPLES = [(j, k, DECAY ** (k - 2)) for k in range(2, SPAN) for j in range(1, k)]
 STRIP = ".,;:!?\"'()[]|"
-# Bounds of what is learned from: documents of each label, and words of each kind.
-TRAINING_DOCS, INSULTS, LANDMARKS, CLEAN_WORDS = 4000, 600, 160, 12000
+# Bounds of what is learned from: documents of each label, and landmark words.
+TRAINING_DOCS, LANDMARKS = 4000, 600
+# Words less alike than this to a landmark say nothing about it.
+ALIKE = 0.6
 ROUNDS = 4
-WORDS_KEPT = 1_000_000
+WORDS_AT_ONCE, WORDS_KEPT = 2000, 300_000
+
+# A sentence: how close its words come to the landmarks that they resemble.
+Sentence = dict[int, float]
 
 
-def _symbols(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """All words in one array, each between marks and followed by SPAN blanks; their starts."""
+def triple_weights(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(word number, triple, weight) for all gapped letter triples; a word's squared weights sum to 1."""
+    # Each word stands between marks and is followed by SPAN blanks, so no triple spans two words.
     joined = "\x01" + ("\x02" + "\x00" * SPAN + "\x01").join(words) + "\x02" + "\x00" * SPAN
     code = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
-    letter = np.where((code >= 97) & (code < 123), code - 96, np.where(code >= 0xAA, 27 + code % 13, 0))
-    letter[code == 1], letter[code == 2] = 40, 41
-    return letter, np.concatenate([[0], np.cumsum([len(w) + SPAN + 2 for w in words])[:-1]]).astype(np.int64)
-
-
-def weigh(words: list[str], weights: np.ndarray) -> np.ndarray:
-    """The kernel product of each word with ``weights`` (a row for each letter triple), over the word's norm."""
-    s, starts = _symbols(words)
-    n = len(s) - SPAN
-    total, norm = np.zeros((n, weights.shape[1]), np.float32), np.zeros(n, np.float32)
+    s = np.where((code >= 97) & (code < 123), code - 96, np.where(code >= 0xAA, 27 + code % 13, 0))
+    s[code == 1], s[code == 2] = 40, 41
+    owner = np.repeat(np.arange(len(words)), [len(w) + SPAN + 2 for w in words])
+    n, keys, weights = len(s) - SPAN, [], []
     for j, k, w in TRIPLES:
-        a, b, c = s[:n], s[j:n + j], s[k:n + k]
-        at = np.flatnonzero((a > 0) & (b > 0) & (c > 0))
-        total[at] += w * weights[(a[at] * LETTERS + b[at]) * LETTERS + c[at]]
-        norm[at] += w * w
-    return np.add.reduceat(total, starts) / np.sqrt(np.maximum(np.add.reduceat(norm, starts), 1e-6))[:, None]
-
-
-def _triple_vectors(words: list[str]) -> np.ndarray:
-    """A column of normed triple weights for each word."""
-    out = np.zeros((LETTERS ** 3, len(words)), np.float32)
-    for column, word in enumerate(words):
-        s, _ = _symbols([word])
-        n = len(s) - SPAN
-        norm = 0.0
-        for j, k, w in TRIPLES:
-            a, b, c = s[:n], s[j:n + j], s[k:n + k]
-            at = (a > 0) & (b > 0) & (c > 0)
-            np.add.at(out[:, column], ((a * LETTERS + b) * LETTERS + c)[at], w)
-            norm += w * w * at.sum()
-        out[:, column] /= max(norm, 1e-6) ** 0.5
-    return out
-
-
-def _separate(x: np.ndarray, y: np.ndarray, ridge: float = 0.01) -> np.ndarray:
+        at = np.flatnonzero((s[:n] > 0) & (s[j:n + j] > 0) & (s[k:n + k] > 0))
+        keys.append(((owner[at] * LETTERS + s[at]) * LETTERS + s[at + j]) * LETTERS + s[at + k])
+        weights.append(np.full(len(at), w))
+    keys, where = np.unique(np.concatenate(keys), return_inverse=True)
+    value = np.bincount(where, np.concatenate(weights), len(keys))
+    owner = keys // LETTERS**3
+    return owner, keys % LETTERS**3, value / np.sqrt(np.bincount(owner, value**2, len(words)))[owner]
+
+
+class Landmarks:
+    """Words that others are compared with, found by the triples they hold."""
+
+    def __init__(self, words: list[str]):
+        self.size = len(words)
+        owner, triple, weight = triple_weights(words)
+        order = np.argsort(triple, kind="stable")
+        self.owner, self.weight = owner[order], weight[order]
+        self.triples, self.start, self.count = np.unique(triple[order], return_index=True, return_counts=True)
+        self.known: dict[str, list | None] = {}
+
+    def kernel(self, words: list[str]) -> np.ndarray:
+        """How alike each word and each landmark are, from 0 to 1."""
+        owner, triple, weight = triple_weights(words)
+        at = np.minimum(np.searchsorted(self.triples, triple), len(self.triples) - 1)
+        shared = self.triples[at] == triple
+        owner, at, weight = owner[shared], at[shared], weight[shared]
+        many = self.count[at]
+        each = np.arange(many.sum()) + np.repeat(self.start[at] - np.cumsum(many) + many, many)
+        products = np.repeat(weight, many) * self.weight[each]
+        return np.bincount(np.repeat(owner * self.size, many) + self.owner[each], products,
+                           len(words) * self.size).reshape(len(words), self.size)
+
+    def sentences(self, text: str) -> list[Sentence]:
+        """The sentences that hold a word like a landmark."""
+        words = text.lower().split()
+        new = list(set(words).difference(self.known))
+        if len(self.known) > WORDS_KEPT:
+            self.known.clear()
+            new = list(set(words))
+        for i in range(0, len(new), WORDS_AT_ONCE):
+            some = new[i:i + WORDS_AT_ONCE]
+            alike = self.kernel([w.strip(STRIP) for w in some])
+            self.known.update(dict.fromkeys(some))
+            for word, mark in zip(*np.nonzero(alike > ALIKE)):
+                self.known[some[word]] = (self.known[some[word]] or []) + [(int(mark), (alike[word, mark] - ALIKE) / (1 - ALIKE))]
+        out, last = [], None
+        hits = [(i, found) for i, word in enumerate(words) if (found := self.known[word])]
+        if hits:
+            ends = np.cumsum([word[-1] in ".!?" for word in words])
+        for i, found in hits:
+            sentence = ends[i - 1] if i else 0
+            if sentence != last:
+                out.append({})
+                last = sentence
+            for mark, value in found:
+                out[-1][mark] = max(out[-1].get(mark, 0.0), value)
+        return out
+
+
+def separate(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     """Weights of a linear support vector machine (squared hinge loss, classes of equal weight), by Newton steps."""
-    x = np.hstack([x, np.ones((len(x), 1))]).astype(float)
+    x = np.hstack([x, np.ones((len(x), 1))])
     cost = np.where(y > 0, len(y) / (y > 0).sum(), len(y) / (y < 0).sum()) / 2
+    penalty = ridge * np.eye(x.shape[1])
+    penalty[-1, -1] = 1e-6
     w, inside = np.zeros(x.shape[1]), np.ones(len(y), bool)
     for _ in range(30):
         own = x[inside] * cost[inside, None]
-        w = np.linalg.solve(own.T @ x[inside] + ridge * np.eye(len(w)), own.T @ y[inside])
+        w = np.linalg.solve(own.T @ x[inside] + penalty, own.T @ y[inside])
         if (inside == (now := y * (x @ w) < 1)).all():
             break
         inside = now
     return w
 
 
-def fit_words(insults: list[str], clean: list[str]) -> tuple[np.ndarray, float]:
-    """The machine as one weight for each letter triple, and its offset."""
-    rng = np.random.default_rng(0)
-    pick = lambda words, n: [words[i] for i in rng.permutation(len(words))[:n]]
-    own, marks = pick(clean, CLEAN_WORDS // 4), pick(insults, LANDMARKS // 2) + pick(clean, LANDMARKS // 4)
+def decision(weights: np.ndarray, sentences: list[Sentence]) -> float:
+    """The value of a text's worst sentence; above 0 means toxic."""
+    return weights[-1] + max((sum(weights[mark] * value for mark, value in s.items()) for s in sentences), default=0.0)
+
+
+def fit_sentences(texts: list[tuple[int, list[Sentence]]], size: int) -> np.ndarray | None:
+    """Weights of all landmarks, and the offset, from (label, sentences) of texts.
+
+    Every sentence of a clean text is clean; of a toxic one, the worst sentence is toxic, which
+    each round judges by the weights found so far.  None without examples of both.
+    """
+    def row(sentence: Sentence) -> np.ndarray:
+        out = np.zeros(size)
+        out[list(sentence)] = list(sentence.values())
+        return out
+
+    toxic, clean = [s for label, s in texts if label and s], [s for label, s in texts if not label]
+    if not toxic or not clean:
+        return None
+    plain = [row(s) for own in clean for s in own or [{}]]
+    weights = np.ones(size + 1)
     for _ in range(ROUNDS):
-        vectors = _triple_vectors(marks)
-        values, basis = np.linalg.eigh((vectors.T @ vectors).astype(float))
-        root = basis / np.sqrt(np.maximum(values, 1e-3))
-        x = np.vstack([weigh(some, vectors) @ root for words in (insults, own)
-                       for some in (words[i:i + 500] for i in range(0, len(words), 500))])
-        w = _separate(x, np.r_[np.ones(len(insults)), -np.ones(len(own))])
-        weights = (vectors @ (root @ w[:-1]))[:, None].astype(np.float32)
-        # The clean words nearest to insults become examples, and the first of them landmarks.
-        score = np.concatenate([weigh(clean[i:i + 5000], weights)[:, 0] for i in range(0, len(clean), 5000)]) + w[-1]
-        hard = [clean[i] for i in np.argsort(-score)[:CLEAN_WORDS // 4] if score[i] > -1]
-        own = list(dict.fromkeys(own + hard))
-        marks = list(dict.fromkeys(marks + hard[:LANDMARKS // 4]))
-    return weights, float(w[-1])
-
-
-def word_places(texts: DataFrame) -> pd.DataFrame:
-    """(word, toxic, clean): in how many different places, told by the words beside it, each word stands.
-
-    Copies of a text repeat its places and so add nothing.
+        worst = [row(max(own, key=lambda s: decision(weights, [s]))) for own in toxic]
+        weights = separate(np.array(worst + plain), np.r_[np.ones(len(worst)), -np.ones(len(plain))])
+    return weights
+
+
+def marking_words(texts: DataFrame) -> list[str]:
+    """The words that stand in the most different places of toxic texts and, next to those, in no clean ones.
+
+    A place is told by the words beside it, so copies of a text add nothing.
     """
     words = texts.select("toxic", F.split(F.lower("text"), r"\s+").alias("w"))
     places = words.select("toxic", "w", F.posexplode_outer("w").alias("i", "word")).select(
         "toxic", F.btrim("word", F.lit(STRIP)).alias("word"),
         F.xxhash64(F.get("w", F.col("i") - 1), F.get("w", F.col("i") + 1)).alias("beside"))
     count = lambda label: F.count(F.when(F.col("toxic") == label, 1))
-    return (places.where("length(word) BETWEEN 3 AND 40").distinct().groupBy("word")
-            .agg(count(1).alias("toxic"), count(0).alias("clean")).where("toxic >= 5 OR clean > 0").toPandas())
+    return [r.word for r in places.where("length(word) BETWEEN 3 AND 40").distinct().groupBy("word")
+            .agg(count(1).alias("toxic"), count(0).alias("clean")).where("toxic > 1 AND clean * 50 <= toxic")
+            .orderBy(F.desc("toxic"), "word").limit(LANDMARKS).collect()]
 
 
 def score_toxicity(docs: DataFrame, training: DataFrame, text_col: str = "text", into: str = "score") -> DataFrame:
     """``docs`` with a column ``into`` from 0 to 1, higher for texts likelier toxic.
 
     ``training`` has columns text and toxic (0 or 1); rows with a null in either teach nothing.
-    Null and empty texts score 0, and so do all texts if no insult could be learned.
+    Landmarks come from one half of its texts and their weights from the other, so that a word
+    that was toxic by chance in the first gets no weight.  Its sentences are gathered on the
+    driver, so it should be a bounded sample.  Null and empty texts score 0, and so do all texts
+    if no insult could be learned.
     """
-    seen = word_places(training.where("text IS NOT NULL AND toxic IS NOT NULL"))
-    insults = seen[(seen.toxic >= 5) & (seen.clean * 50 <= seen.toxic)].sort_values(["toxic", "word"], ascending=False)
-    clean = sorted(seen.word[seen.clean > 0])
-    model = fit_words(insults.word.tolist()[:INSULTS], clean) if len(insults) and clean else None
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches):
-        known: dict[str, float] = {}
+    training = cut_lineage(training.where("text IS NOT NULL AND toxic IS NOT NULL").select("text", "toxic"))
+    half = F.pmod(F.xxhash64("text"), F.lit(2))
+    words = marking_words(training.where(half == 0))
+
+    def describe(batches):
+        marks = Landmarks(words)
+        for batch in batches:
+            yield pd.DataFrame({"toxic": batch["toxic"], "sentences": [
+                [[(mark, float(value)) for mark, value in s.items()] for s in marks.sentences(text)] for text in batch["text"]]})
+
+    weights = None
+    if words:
+        described = training.where(half == 1).mapInPandas(describe, "toxic int, sentences array<array<struct<mark:int,value:double>>>").collect()
+        weights = fit_sentences([(r.toxic, [dict(map(tuple, s)) for s in r.sentences]) for r in described], len(words))
+
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        marks = Landmarks(words) if weights is not None else None
         for texts in batches:
-            out = []
-            for text in texts:
-                words = {w.strip(STRIP) for w in text.lower().split()} if text and shared.value else ()
-                new = [w for w in words if w not in known]
-                if new:
-                    if len(known) > WORDS_KEPT:
-                        known.clear()
-                        new = list(words)
-                    weights, offset = shared.value
-                    known.update(zip(new, (weigh(new, weights)[:, 0] + offset).tolist()))
-                out.append(1 / (1 + np.exp(-4 * max(map(known.__getitem__, words)))) if words else 0.0)
-            yield pd.Series(out, dtype=float)
-
-    from collections.abc import Iterator
+            yield pd.Series([1 / (1 + np.exp(-4 * decision(weights, marks.sentences(text)))) if text and marks else 0.0
+                             for text in texts], dtype=float)
+
     score.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
     return docs.withColumn(into, F.pandas_udf(score, "double")(F.col(text_col)))
 
@@ -155,7 +205,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out("doc_id") & F.col("toxic").isin(0, 1))
     share = F.broadcast(labels.groupBy("toxic").agg((F.lit(TRAINING_DOCS) / F.count("toxic")).alias("share")))
+    # About TRAINING_DOCS ids of each label, however many labels there are.
     chosen = labels.join(share, "toxic").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
-    scored = score_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "text").join(chosen, "doc_id"))
+    scored = score_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
