@@ -9,6 +9,7 @@ passages would be too much for one task: there each window becomes a passage of
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from itertools import groupby
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklog.operators.joins import maybe_broadcast
-from clicklog.session import cut_lineage
+from clicklog.session import cut_lineage, work_path
 
 ODD = 0x9E3779B97F4A7C15
 PLACE_BITS = 24
@@ -27,8 +28,6 @@ PLACE_BITS = 24
 MOST_COMPARED = 1000
 # Crowded anchors (8 bytes each) that may be broadcast; more are joined by a shuffle.
 MOST_BROADCAST = 1_000_000
-# Documents and numbers in their arrays (16 bytes each at most) that may be sent to all texts.
-MOST_SENT = 4_000_000
 MIX = np.random.default_rng(1).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 # A text as bytes, with where each unit (word or byte) starts and ends.
@@ -70,17 +69,23 @@ def recurring(found: DataFrame, anchors: DataFrame) -> DataFrame:
     """The passages ``found`` whose anchor occurs more than once in ``anchors``."""
     # Written first: only a join of plain inputs can be split where one anchor has very many rows.
     again = cut_lineage(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
-    return cut_lineage(found.join(maybe_broadcast(again, again.count()), "anchor"))
+    return cut_lineage(found.join(again, "anchor"))
 
 
-def with_ranges(docs: DataFrame, ranges: DataFrame, column: str = "ranges", how: str = "left") -> DataFrame:
-    """``docs`` with the array ``column`` of ``ranges``, joined by id.
+def in_buckets(docs: DataFrame) -> DataFrame:
+    """``docs`` written once, dealt by id, so that joins by id move only their other side."""
+    spark, name = docs.sparkSession, f"texts_{uuid.uuid4().hex}"
+    docs.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "id").option("path", work_path(spark, "texts")).saveAsTable(name)
+    written = spark.table(name)
+    # The files stay, and so does what reads them; only the name goes.
+    spark.sql(f"DROP TABLE {name}")
+    return written
 
-    Texts are the large side: they stay where they are while the arrays are small enough to be
-    sent to them, and are shuffled otherwise.
-    """
-    size = ranges.agg(F.count("id") + F.sum(F.size(column))).head()[0] or 0
-    return docs.join(maybe_broadcast(ranges, size, MOST_SENT), "id", how)
+
+def with_ranges(docs: DataFrame, ranges: DataFrame, how: str = "left") -> DataFrame:
+    """``docs``, as made by :func:`in_buckets`, with the arrays of ``ranges``, joined by id."""
+    # Hashed, as sorting would order whole texts.
+    return docs.join(ranges.hint("shuffle_hash"), "id", how)
 
 
 def split_crowded(places: DataFrame, docs: DataFrame, units: Callable[[str | None], Units], size: int) -> DataFrame:
@@ -108,7 +113,7 @@ def split_crowded(places: DataFrame, docs: DataFrame, units: Callable[[str | Non
             yield pd.DataFrame(rows, columns=["anchor", "digest", "id", "first", "last"])
 
     runs = places.join(crowded, "anchor").groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    windows = with_ranges(docs, cut_lineage(runs), "runs", "inner").select("id", "text", "runs").mapInPandas(single, places.schema)
+    windows = with_ranges(docs, runs, "inner").select("id", "text", "runs").mapInPandas(single, places.schema)
     return places.join(crowded, "anchor", "left_anti").unionByName(recurring(windows, windows))
 
 
@@ -116,7 +121,7 @@ def repeated_ranges(docs: DataFrame, units: Callable[[str | None], Units], size:
                     judge: Callable[[list[tuple]], list[tuple[list, list]]]) -> DataFrame:
     """(id, ranges) for documents with units to remove; ranges are pairs (from, to) of unit numbers.
 
-    ``docs`` has columns id and text; no two rows share an id, and none is null.  ``judge`` gets
+    ``docs`` has columns id and text and comes from :func:`in_buckets`; no two rows share an id, and none is null.  ``judge`` gets
     an anchor's different passages as tuples (content, copies, id, first) and returns, for each,
     the window offsets to remove wherever the passage occurs, and those to remove everywhere but
     at its first place.
@@ -162,7 +167,7 @@ def repeated_ranges(docs: DataFrame, units: Callable[[str | None], Units], size:
             yield pd.DataFrame(rows, columns=["anchor", "digest", "copies", "id", "first", "content"])
 
     wanted = kinds.groupBy(F.col("at.id").alias("id")).agg(F.collect_list(F.struct("anchor", "digest", "copies", "at")).alias("wanted"))
-    contents = docs.join(wanted, "id").select("text", "wanted").mapInPandas(
+    contents = with_ranges(docs, wanted, "inner").select("text", "wanted").mapInPandas(
         read, f"anchor long, digest long, copies long, id {key}, first int, content binary")
 
     def compare(batches):
@@ -187,7 +192,7 @@ def repeated_ranges(docs: DataFrame, units: Callable[[str | None], Units], size:
     cut = places.join(judged, ["anchor", "digest"]).withColumn(
         "o", F.when((F.col("id") == F.col("fid")) & (F.col("first") == F.col("ffirst")), F.col("always"))
         .otherwise(F.concat("always", "later")))
-    return cut_lineage(cut.where("size(o) > 0").selectExpr("id", f"transform(o, (x, i) -> first + x + i % 2 * {size}) AS o")
+    return (cut.where("size(o) > 0").selectExpr("id", f"transform(o, (x, i) -> first + x + i % 2 * {size}) AS o")
             .groupBy("id").agg(F.flatten(F.collect_list("o")).alias("ranges")))
 
 

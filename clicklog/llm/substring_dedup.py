@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklog.llm.repeats import covered, offsets, repeated_ranges, with_ranges
+from clicklog.llm.repeats import covered, in_buckets, offsets, repeated_ranges, with_ranges
 from clicklog.llm.row_keys import for_each_row
 from clicklog.sources.tables import read_table
 
@@ -109,6 +109,7 @@ def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
             yield pd.DataFrame(rows, columns=["id", "text", "n_words", "n_removed"])
 
     def cut(source):
+        source = in_buckets(source)
         ranges = repeated_ranges(source, word_units, size, gram, judge)
         key = source.schema["id"].dataType.simpleString()
         return with_ranges(source, ranges).mapInPandas(remove, f"id {key}, text string, n_words long, n_removed long")

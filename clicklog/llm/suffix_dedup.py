@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklog.llm.repeats import covered, offsets, repeated_ranges, with_ranges
+from clicklog.llm.repeats import covered, in_buckets, offsets, repeated_ranges, with_ranges
 from clicklog.llm.row_keys import for_each_row
 from clicklog.sources.tables import read_table
 
@@ -114,6 +114,7 @@ def remove_earlier_strings(docs: DataFrame, id_col: str = "doc_id", text_col: st
             yield pd.DataFrame(rows, columns=["id", "kept", "n_bytes", "n_removed", "n_spans"])
 
     def cut(source):
+        source = in_buckets(source)
         ranges = repeated_ranges(source, byte_units, size, gram, lambda own: later_windows(own, size))
         key = source.schema["id"].dataType.simpleString()
         return with_ranges(source, ranges).mapInPandas(remove, f"id {key}, kept binary, n_bytes long, n_removed long, n_spans long")
