@@ -9,6 +9,7 @@ as its worst sentence.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +29,7 @@ TRAINING_DOCS, LANDMARKS = 4000, 600
 # Words less alike than this to a landmark say nothing about it.
 ALIKE = 0.6
 ROUNDS = 4
-WORDS_AT_ONCE, WORDS_KEPT = 2000, 300_000
+WORDS_AT_ONCE, WORDS_KEPT, SENTENCES_AT_ONCE = 2000, 300_000, 2000
 
 # A sentence: how close its words come to the landmarks that they resemble.
 Sentence = dict[int, float]
@@ -88,7 +89,7 @@ class Landmarks:
             alike = self.kernel([w.strip(STRIP) for w in some])
             self.known.update(dict.fromkeys(some))
             for word, mark in zip(*np.nonzero(alike > ALIKE)):
-                self.known[some[word]] = (self.known[some[word]] or []) + [(int(mark), (alike[word, mark] - ALIKE) / (1 - ALIKE))]
+                self.known[some[word]] = (self.known[some[word]] or []) + [(int(mark), float(alike[word, mark] - ALIKE) / (1 - ALIKE))]
         out, last = [], None
         hits = [(i, found) for i, word in enumerate(words) if (found := self.known[word])]
         if hits:
@@ -103,22 +104,38 @@ class Landmarks:
         return out
 
 
-def separate(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
+def separate(sentences: list[Sentence], y: np.ndarray, size: int, ridge: float = 1.0) -> np.ndarray:
     """Weights of a linear support vector machine (squared hinge loss, classes of equal weight), by Newton steps."""
-    x = np.hstack([x, np.ones((len(x), 1))])
     cost = np.where(y > 0, len(y) / (y > 0).sum(), len(y) / (y < 0).sum()) / 2
-    penalty = ridge * np.eye(x.shape[1])
-    penalty[-1, -1] = 1e-6
-    w, inside = np.zeros(x.shape[1]), np.ones(len(y), bool)
+    w, inside = np.zeros(size + 1), np.ones(len(y), bool)
     for _ in range(30):
-        own = x[inside] * cost[inside, None]
-        w = np.linalg.solve(own.T @ x[inside] + penalty, own.T @ y[inside])
-        if (inside == (now := y * (x @ w) < 1)).all():
+        left, right, values = ridge * np.eye(size + 1), np.zeros(size + 1), np.zeros(len(y))
+        left[-1, -1] = 1e-6
+        for start in range(0, len(y), SENTENCES_AT_ONCE):
+            part = slice(start, start + SENTENCES_AT_ONCE)
+            x = _matrix(sentences[part], size)[inside[part]]
+            own = x * cost[part][inside[part], None]
+            left += own.T @ x
+            right += own.T @ y[part][inside[part]]
+        w = np.linalg.solve(left, right)
+        for start in range(0, len(y), SENTENCES_AT_ONCE):
+            part = slice(start, start + SENTENCES_AT_ONCE)
+            values[part] = _matrix(sentences[part], size) @ w
+        if (inside == (now := y * values < 1)).all():
             break
         inside = now
     return w
 
 
+def _matrix(sentences: list[Sentence], size: int) -> np.ndarray:
+    """A row for each sentence, with a column of ones at the end."""
+    out = np.zeros((len(sentences), size + 1))
+    out[:, -1] = 1
+    for row, sentence in zip(out, sentences):
+        row[list(sentence)] = list(sentence.values())
+    return out
+
+
 def decision(weights: np.ndarray, sentences: list[Sentence]) -> float:
     """The value of a text's worst sentence; above 0 means toxic."""
     return weights[-1] + max((sum(weights[mark] * value for mark, value in s.items()) for s in sentences), default=0.0)
@@ -130,19 +147,14 @@ def fit_sentences(texts: list[tuple[int, list[Sentence]]], size: int) -> np.ndar
     Every sentence of a clean text is clean; of a toxic one, the worst sentence is toxic, which
     each round judges by the weights found so far.  None without examples of both.
     """
-    def row(sentence: Sentence) -> np.ndarray:
-        out = np.zeros(size)
-        out[list(sentence)] = list(sentence.values())
-        return out
-
     toxic, clean = [s for label, s in texts if label and s], [s for label, s in texts if not label]
     if not toxic or not clean:
         return None
-    plain = [row(s) for own in clean for s in own or [{}]]
+    plain = [s for own in clean for s in own or [{}]]
     weights = np.ones(size + 1)
     for _ in range(ROUNDS):
-        worst = [row(max(own, key=lambda s: decision(weights, [s]))) for own in toxic]
-        weights = separate(np.array(worst + plain), np.r_[np.ones(len(worst)), -np.ones(len(plain))])
+        worst = [max(own, key=lambda s: decision(weights, [s])) for own in toxic]
+        weights = separate(worst + plain, np.r_[np.ones(len(worst)), -np.ones(len(plain))], size)
     return weights
 
 
@@ -177,13 +189,12 @@ def score_toxicity(docs: DataFrame, training: DataFrame, text_col: str = "text",
     def describe(batches):
         marks = Landmarks(words)
         for batch in batches:
-            yield pd.DataFrame({"toxic": batch["toxic"], "sentences": [
-                [[(mark, float(value)) for mark, value in s.items()] for s in marks.sentences(text)] for text in batch["text"]]})
+            yield pd.DataFrame({"toxic": batch["toxic"], "sentences": [pickle.dumps(marks.sentences(text)) for text in batch["text"]]})
 
     weights = None
     if words:
-        described = training.where(half == 1).mapInPandas(describe, "toxic int, sentences array<array<struct<mark:int,value:double>>>").collect()
-        weights = fit_sentences([(r.toxic, [dict(map(tuple, s)) for s in r.sentences]) for r in described], len(words))
+        described = training.where(half == 1).mapInPandas(describe, "toxic int, sentences binary").toLocalIterator()
+        weights = fit_sentences([(r.toxic, pickle.loads(r.sentences)) for r in described], len(words))
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         marks = Landmarks(words) if weights is not None else None
