@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from clicklog.llm.example_pages import labelled_pages
 from clicklog.sources.tables import read_table
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+# A quote opens a value right after an equals sign only; anywhere else it is a character like others.
+TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')?+)*+)>|<[!?][^>]*>""", re.S)
 # A whole attribute at a time, so that nothing inside a value passes for a name.
-ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?|"[^"]*"|'[^']*'""")
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*)))?|"[^"]*"|'[^']*'""")
 SPACE = re.compile(r"[ \t\n\r\f\v ]+")
 # Elements whose content is never text of the page.
 SILENT = {"script", "style", "head", "title", "template", "noscript", "svg", "iframe", "textarea", "select", "button",
