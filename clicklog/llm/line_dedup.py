@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicklog.llm.row_keys import with_row_key
+from clicklog.session import cut_lineage
 from clicklog.sources.tables import read_table
 
 
@@ -22,7 +24,7 @@ def line_windows(docs: DataFrame, id_col: str, text_col: str, width: int) -> Dat
 
     Two hashes of different families (96 bits) identify a window's text.
     """
-    lines = docs.select(F.col(id_col).alias("id"), _lines(F.col(text_col)).alias("lines")).where("id IS NOT NULL")
+    lines = docs.select(F.col(id_col).alias("id"), _lines(F.col(text_col)).alias("lines"))
     # An outer explode: a plain one adds a filter that splits the text again for every window.
     return lines.selectExpr("id", f"""explode_outer(filter(transform(
             CASE WHEN size(lines) >= {width} THEN sequence(0, size(lines) - {width}) END,
@@ -37,9 +39,10 @@ def later_windows(windows: DataFrame) -> DataFrame:
     First places come from an aggregate that is combined before the shuffle, so a window
     that half the corpus shares is still one small row per task.
     """
-    first = (windows.groupBy("h1", "h2")
-             .agg(F.min(F.struct("id", "pos")).alias("first"), F.max(F.struct("id", "pos")).alias("last"))
-             .where("first != last").drop("last"))
+    # Written first: only a join of plain inputs can be split where one passage is very common.
+    first = cut_lineage(windows.groupBy("h1", "h2")
+                        .agg(F.min(F.struct("id", "pos")).alias("first"), F.max(F.struct("id", "pos")).alias("last"))
+                        .where("first != last").drop("last"))
     return windows.join(first, ["h1", "h2"]).where("struct(id, pos) != first").select("id", "pos")
 
 
@@ -50,10 +53,12 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     * A document of fewer than ``width`` lines has no window and stays as it is.
     * A null text stays null with zero lines; an empty text is one empty line.
     * Windows of blank lines only are never judged.
-    * Rows with the same id count as one document; rows with a null id stay as they are.
+    * Rows with the same id, or with none, are documents of their own: null comes first, and rows
+      of one id follow each other in an order that follows from their content.
     * Existing columns named ``n_lines`` or ``n_removed`` are replaced; all others are kept.
     """
-    starts = (later_windows(line_windows(docs, id_col, text_col, width))
+    docs = with_row_key(docs, id_col, "__row")
+    starts = (later_windows(line_windows(docs, "__row", text_col, width))
               .groupBy("id").agg(F.sort_array(F.collect_set("pos")).alias("p")))
     spans = starts.selectExpr("id AS __id", f"filter(p, (x, i) -> i = 0 OR x - get(p, i - 1) > {width}) AS a", f"""
             transform(filter(p, (x, i) -> i = size(p) - 1 OR get(p, i + 1) - x > {width}), x -> x + {width - 1}) AS b
@@ -64,9 +69,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     removed = F.coalesce(F.expr("aggregate(__spans, 0L, (n, s) -> n + s.b - s.a + 1)"), F.lit(0).cast("long"))
     count = F.coalesce(F.size(_lines(F.col(text_col))), F.lit(0)).cast("long")
     n_lines = F.when(F.col(text_col).isNull(), F.lit(0).cast("long")).otherwise(count)
-    return (docs.join(spans, F.col(id_col) == F.col("__id"), "left")
+    return (docs.join(spans, F.col("__row") == F.col("__id"), "left")
             .withColumns({"n_lines": n_lines, "n_removed": removed, text_col: kept})
-            .drop("__id", "__spans"))
+            .drop("__row", "__id", "__spans"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
