@@ -7,10 +7,9 @@ not yet ruled out.  The language whose frozen tree codes the text in the fewest
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ ORDER = 3
 # Training texts per language, chosen by a hash of their id; the trees need no more.
 TEXTS_PER_LANGUAGE = 400
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 BLOCK = 1 << 20
 
 

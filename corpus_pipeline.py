@@ -23,7 +23,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Without labels to learn from, no language is found for any text; those with a letter stay.
     """
     found = language_id.identify_languages(docs, language_id.training_texts(docs), into="__language")
-    has_letter = F.col("text").rlike(r"[\p{L}\p{Nl}\p{No}]")
+    has_letter = F.col("text").rlike(r"\p{L}")
     return found.where((F.col("__language.lang") != language_id.UNDETERMINED) | has_letter).drop("__language")
 
 
@@ -42,8 +42,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    hit = decontaminate.benchmark_hits(docs, read_table(spark, sf_dir, "benchmark")).where("n_hit > 0")
-    return docs.join(hit.select("doc_id"), "doc_id", "left_anti")
+    rows = with_row_key(docs, into="__row")
+    hit = decontaminate.benchmark_hits(rows, read_table(spark, sf_dir, "benchmark"), "__row").where("n_hit > 0")
+    return rows.join(hit.select("__row"), "__row", "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

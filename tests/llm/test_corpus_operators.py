@@ -106,11 +106,17 @@ def test_repeated_lines(spark, none):
     rows = [(1, "a\nb\nc\nd", "x", "y"), (2, "z\nb\nc\nd\ne", "x", "y"), (3, "b\nc", "x", "y"), (4, None, "x", "y"), (5, "", "x", "y"),
             (6, "k\nk\nk\nk\nk", "x", "y"), (None, "b\nc\nd", "x", "y")]
     got = by_id(line_dedup.drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)))
-    assert {k: r.text for k, r in got.items()} == {1: "a\nb\nc\nd", 2: "z\ne", 3: "b\nc", 4: None, 5: "", 6: "k", None: "b\nc\nd"}
+    assert {k: r.text for k, r in got.items()} == {1: "a", 2: "z\ne", 3: "b\nc", 4: None, 5: "", 6: "k", None: "b\nc\nd"}
     assert (got[2].n_lines, got[2].n_removed, got[4].n_lines, got[5].n_lines) == (5, 3, 0, 1)
     assert line_dedup.drop_repeated_lines(none).count() == 0
 
 
+def test_lines_of_rows_that_share_an_id(spark):
+    rows = [(5, "a\nb\nc", "x", "y"), (5, "k1\nk2\nk3\nk4", "x", "y"), (7, "a\nb\nc\nd", "x", "y"), (5, "a\nb\nc", "x", "y")]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id, r.text, r.id) for r in got) == [(5, "", "y"), (5, "a\nb\nc", "y"), (5, "k1\nk2\nk3\nk4", "y"), (7, "d", "y")]
+
+
 def test_close_fingerprints_are_linked(spark, none):
     base = 0x0123456789ABCDEF
     prints = [base, base ^ 1, base ^ (7 << 40), base ^ (1 | 1 << 20 | 1 << 50), base ^ 0xF0F, -1, -8, 0]
@@ -164,7 +170,7 @@ def test_languages_are_told_apart(spark):
     b = lambda: " ".join(RNG.choices(["der", "und", "schön", "nicht"], k=40))
     training = spark.createDataFrame([("en", a()) for _ in range(5)] + [("de", b()) for _ in range(5)] + [(None, a()), ("en", None)],
                                      "lang string, text string")
-    docs = spark.createDataFrame([(1, a()), (2, b()), (3, None), (4, "12 !?"), (5, "")], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, a()), (2, b()), (3, None), (4, "12 ½² !?"), (5, "")], "doc_id long, text string")
     got = {r.doc_id: r.language.lang for r in language_id.identify_languages(docs, training).collect()}
     assert got == {1: "en", 2: "de", 3: "und", 4: "und", 5: "und"}
     assert {r.language.lang for r in language_id.identify_languages(docs, training.limit(0)).collect()} == {"und"}
@@ -189,6 +195,14 @@ def test_main_text_of_pages(spark):
     assert got == {1: "A & B\nOne two three.\nFour five six seven.", 2: "", 3: "", 4: "only text"}
 
 
+def test_stray_quotes_in_tags_lose_no_text(spark):
+    pages = ["<h1>Head</h1><p title=it's>One two three.</p><p>Don't stop here.</p>", '<h1>Head</h1><p class="a"">One two three.</p><p>Don\'t stop here.</p>',
+             "<h1>Head</h1><p title=\"a>b\" x='>'>One two three.</p><p>Don't stop here.</p>", "<p " * 20_000]
+    docs = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
+    got = {r.page_id: r.text for r in page_text.extract_text(docs).collect()}
+    assert [got[i] for i in range(3)] == ["Head\nOne two three.\nDon't stop here."] * 3
+
+
 def test_only_the_attribute_hidden_hides_a_block():
     shown = ['style="overflow:hidden"', 'aria-hidden="false"', "title='a hidden valley'", "data-x=hidden", 'class="a" title = "x hidden"']
     hiding = ["hidden", "HIDDEN", 'hidden=""', 'class="a" hidden', "title='x'hidden", "hidden/"]
