@@ -84,12 +84,16 @@ class Landmarks:
         if len(self.known) > WORDS_KEPT:
             self.known.clear()
             new = list(set(words))
-        for i in range(0, len(new), WORDS_AT_ONCE):
-            some = new[i:i + WORDS_AT_ONCE]
-            alike = self.kernel([w.strip(STRIP) for w in some])
+        # Each word is compared once, whatever marks stand around it.
+        bare = {word: word.strip(STRIP) for word in new}
+        apart = list(set(bare.values()).difference(self.known))
+        for i in range(0, len(apart), WORDS_AT_ONCE):
+            some = apart[i:i + WORDS_AT_ONCE]
+            alike = self.kernel(some)
             self.known.update(dict.fromkeys(some))
             for word, mark in zip(*np.nonzero(alike > ALIKE)):
                 self.known[some[word]] = (self.known[some[word]] or []) + [(int(mark), float(alike[word, mark] - ALIKE) / (1 - ALIKE))]
+        self.known.update((word, self.known[own]) for word, own in bare.items())
         out, last = [], None
         hits = [(i, found) for i, word in enumerate(words) if (found := self.known[word])]
         if hits:
@@ -196,8 +200,12 @@ def score_toxicity(docs: DataFrame, training: DataFrame, text_col: str = "text",
         described = training.where(half == 1).mapInPandas(describe, "toxic int, sentences binary").toLocalIterator()
         weights = fit_sentences([(r.toxic, pickle.loads(r.sentences)) for r in described], len(words))
 
+    if weights is not None:  # landmarks without weight change no score
+        used = np.flatnonzero(weights[:-1])
+        words, weights = [words[i] for i in used], weights[[*used, -1]]
+
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        marks = Landmarks(words) if weights is not None else None
+        marks = Landmarks(words) if weights is not None and words else None
         for texts in batches:
             yield pd.Series([1 / (1 + np.exp(-4 * decision(weights, marks.sentences(text)))) if text and marks else 0.0
                              for text in texts], dtype=float)
