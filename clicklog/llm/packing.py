@@ -27,18 +27,21 @@ from clicklog.sources.tables import read_table
 CAPACITY = 4096
 END_ID = 1
 PIECES_PER_BLOCK = 4000
-ISLANDS, EPOCHS, CHILDREN = 2, 2, 6
+ISLANDS, EPOCHS, PEOPLE, CHILDREN = 2, 2, 3, 6
 # The tokenizer's own rule for splitting lower-cased text into words.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-# Texts with special tokens, or letters whose lower case depends on their place, are encoded whole.
-WHOLE = regex.compile(r"<\||[Σİ]")
-WORDS_KEPT = 1_000_000
+# Texts with special tokens, letters whose lower case depends on their place, or characters that only Python
+# takes for white space are encoded whole.
+WHOLE = ("<|", "Σ", "İ", "\x1c", "\x1d", "\x1e", "\x1f")
+# Characters of text whose ids are remembered; each part counts for PART more than its length.
+CHARS_KEPT, PART = 28_000_000, 20
+MARKS = ".,;:!?"
 # New words encoded as one text, and characters of text looked at together.
 WORDS_AT_ONCE, CHARS_AT_ONCE = 1000, 1_000_000
 
 
 class WordEncoder:
-    """Token ids of whole texts, remembering the ids of each word."""
+    """Token ids of whole texts, remembering the ids of each part between white space."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -46,6 +49,7 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.held = 0
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -53,6 +57,10 @@ class WordEncoder:
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _remember(self, ids: dict[str, bytes]) -> None:
+        self.known.update(ids)
+        self.held += sum(map(len, ids)) + PART * len(ids)
+
     def _learn(self, words: list[str]) -> None:
         """Encode many words as one text and cut its ids where a word ends."""
         for at in range(0, len(words), WORDS_AT_ONCE):
@@ -61,18 +69,28 @@ class WordEncoder:
             ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
             if len(ends) == len(some):
                 data = ids.tobytes()
-                self.known.update(zip(some, map(data.__getitem__, map(slice, [0, *ends], ends))))
+                self._remember(dict(zip(some, map(data.__getitem__, map(slice, [0, *ends], ends)))))
             else:
-                self.known.update(zip(some, (i.tobytes() for i in self._encode(some))))
+                self._remember(dict(zip(some, (i.tobytes() for i in self._encode(some)))))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """For each text its ids as little-endian unsigned 32-bit numbers."""
-        split = [None if WHOLE.search(t) else WORD.findall(unicodedata.normalize("NFC", t).lower()) for t in texts]
-        words = set().union(*filter(None, split))
-        if len(self.known) > WORDS_KEPT:
+        split = [None if any(mark in t for mark in WHOLE) else unicodedata.normalize("NFC", t).lower().split() for t in texts]
+        if self.held > CHARS_KEPT:
             self.known.clear()
-        self._learn(list(words.difference(self.known)))
-        return [self._encode([text])[0].tobytes() if own is None else b"".join(map(self.known.__getitem__, own))
+            self.held = 0
+        known, new = self.known, set()
+        for own in filter(None, split):
+            new.update(own)
+        new.difference_update(known)
+        # Most parts are a word, or a word and a mark; the others take the tokenizer's rule.
+        mixed = {part: (part[:-1], part[-1]) if part[-1] in MARKS and part[:-1].isalpha() else WORD.findall(part)
+                 for part in new if not part.isalpha()}
+        new.difference_update(mixed)
+        new.update(*mixed.values())
+        self._learn(list(new.difference(known)))
+        self._remember({part: b"".join([known[word] for word in own]) for part, own in mixed.items()})
+        return [self._encode([text])[0].tobytes() if own is None else b"".join([known[part] for part in own])
                 for text, own in zip(texts, split)]
 
 
@@ -114,13 +132,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
 
 
 def best_fit(bins: list[list], items: list[int], size: list[int], capacity: int) -> list[list]:
-    """Put each item where the least room is left over.  A bin is [room, items]; ``bins`` is extended."""
+    """Put each item, in the order given, where the least room is left over.  A bin is [room, items]; ``bins`` is extended."""
     by_room: list[list] = [[] for _ in range(capacity + 1)]
     rooms = 0  # bit r: some bin has room r
     for b in bins:
         by_room[b[0]].append(b)
         rooms |= 1 << b[0]
-    for i in sorted(items, key=size.__getitem__, reverse=True):
+    for i in items:
         fit = rooms >> size[i]
         if fit:
             room = size[i] + (fit & -fit).bit_length() - 1
@@ -138,25 +156,31 @@ def best_fit(bins: list[list], items: list[int], size: list[int], capacity: int)
 
 
 def crossover(a: list[list], b: list[list], size: list[int], capacity: int, rng: random.Random) -> list[list]:
-    """Inject well-filled bins of ``b`` into ``a`` and best-fit the pieces that lose their place."""
+    """Inject well-filled bins of ``b`` into ``a`` and best-fit the pieces that lose their place.
+
+    The emptiest bins of ``a`` are given up too, so that the last pieces have room to move.
+    """
     full = sorted(b, key=lambda x: x[0])[: max(1, len(b) // 2)]
     child = [[room, list(items)] for room, items in full if rng.random() < 0.5]
     taken = {i for _, items in child for i in items}
     displaced = []
-    for room, items in a:
-        if taken.isdisjoint(items):
+    for place, (room, items) in enumerate(sorted(a, key=lambda x: x[0])):
+        if place < len(a) // 2 and taken.isdisjoint(items):
             child.append([room, list(items)])
         else:
             displaced += [i for i in items if i not in taken]
-    return best_fit(child, displaced, size, capacity)
+    return best_fit(child, sorted(displaced, key=size.__getitem__, reverse=True), size, capacity)
 
 
 def evolve(size: list[int], elite: list[int] | None, seed: int, capacity: int = CAPACITY) -> list[int]:
-    """The bin number of each item in the best packing found; ``elite`` is one that came from elsewhere."""
+    """The bin number of each item in the best packing found; ``elite`` is one that came from elsewhere.
+
+    The first packings take the items in random order.  The search ends when no packing can have fewer bins.
+    """
     rng, everything = random.Random(seed), list(range(len(size)))
     fitness = lambda bins: (len(bins), -sum((capacity - room) ** 2 for room, _ in bins))
     fewest = -(-sum(size) // capacity)
-    people = [best_fit([], everything, size, capacity)]
+    people = [best_fit([], rng.sample(everything, len(size)), size, capacity) for _ in range(PEOPLE)]
     if elite is not None:
         bins: dict[int, list] = {}
         for i, b in enumerate(elite):
@@ -164,16 +188,11 @@ def evolve(size: list[int], elite: list[int] | None, seed: int, capacity: int =
             own[0] -= size[i]
             own[1].append(i)
         people.append(list(bins.values()))
-    else:
-        some = rng.sample(everything, len(everything) // 2)
-        people.append(best_fit(best_fit([], some, size, capacity), list(set(everything) - set(some)), size, capacity))
     for _ in range(CHILDREN):
-        people.sort(key=fitness)
+        people = sorted(people, key=fitness)[:PEOPLE]
         if len(people[0]) == fewest:
             break
-        people = people[:3]
-        a, b = rng.sample(people, 2)
-        people.append(crossover(a, b, size, capacity, rng))
+        people.append(crossover(*rng.sample(people, 2), size, capacity, rng))
     place = [0] * len(size)
     for number, (_, items) in enumerate(min(people, key=fitness)):
         for i in items:

@@ -1,8 +1,23 @@
-"""Packing of pieces whose ids don't tell them apart."""
+"""The genetic search for full sequences, and packing of pieces whose ids don't tell them apart."""
 
 from __future__ import annotations
 
-from clicklog.llm.packing import CAPACITY, pack_pieces
+import random
+
+from clicklog.llm.packing import CAPACITY, best_fit, crossover, evolve, pack_pieces
+
+
+def test_crossover_saves_sequences():
+    rng = random.Random(1)
+    size = [min(CAPACITY, int(rng.lognormvariate(6.3, 1)) + 1) for _ in range(3000)]
+    fewest = -(-sum(size) // CAPACITY)
+    first, second = (best_fit([], rng.sample(range(3000), 3000), size, CAPACITY) for _ in range(2))
+    child = crossover(first, second, size, CAPACITY, rng)
+    assert fewest <= len(child) < min(len(first), len(second))
+    assert sorted(i for _, items in child for i in items) == list(range(3000))
+    assert all(room == CAPACITY - sum(size[i] for i in items) >= 0 for room, items in child)
+    place = evolve(size, None, 1)
+    assert max(place) + 1 <= fewest + 1 and max(evolve(size, place, 2)) <= max(place)
 
 
 def test_every_row_has_one_place(spark):
