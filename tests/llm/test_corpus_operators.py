@@ -151,11 +151,13 @@ def test_packing_places_every_token_once(docs, none, texts):
     assert packing.pack_documents(none, path).count() == 0
 
 
-def test_embedding_links_match_brute_force(spark):
+@pytest.mark.parametrize("block_bytes", [4_000_000, 3_000])
+def test_embedding_links_match_brute_force(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(embedding_links, "BLOCK_BYTES", block_bytes)
     gen = np.random.default_rng(5)
     x = gen.normal(size=(300, 16))
     x[200:] = x[gen.integers(0, 20, 100)] + gen.normal(size=(100, 16)) * 0.15
-    x[50] = x[51]
+    x[50], x[52] = x[51], x[51] * 2
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [])]
     got = by_id(embedding_links.embedding_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>")))
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
@@ -165,6 +167,16 @@ def test_embedding_links_match_brute_force(spark):
     assert all((got[i].n_links, got[i].component) == (0, i) for i in range(900, 904))
 
 
+def test_embeddings_may_share_an_id(spark):
+    rows = [(7, [1.0, 0.0], "a"), (7, [0.0, 1.0], "b"), (8, [0.0, 2.0], "c"), (None, [-1.0, 0.0], "d"), (9, [-1.0, 0.01], "e"),
+            (3, [0.0, 0.0, 1.0], "f")]
+    given = spark.createDataFrame(rows, "vec_id long, embedding array<double>, component string")
+    got = embedding_links.embedding_links(given).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [
+        (7, 0, 7), (7, 1, 7), (8, 1, 7), (None, 1, None), (9, 1, None), (3, 0, 3)]))
+    assert embedding_links.embedding_links(given.limit(0)).count() == 0
+
+
 def test_languages_are_told_apart(spark):
     a = lambda: " ".join(RNG.choices(["the", "thing", "with", "and"], k=40))
     b = lambda: " ".join(RNG.choices(["der", "und", "schön", "nicht"], k=40))
