@@ -1,9 +1,9 @@
 """Exact links between embeddings by traversing pairs of cover trees.
 
 Vectors are dealt to the nearest of some sampled centres, in blocks of bounded size.  Each block
-is stored once with its cover tree: nested nets with halving radii.  Two blocks are brought
-together only if the balls around them come close enough to hold a link; then both trees are
-followed from the coarsest net down, and a pair of net points is left as soon as the distance
+is stored once with its cover tree: nested nets with halving radii.  Two blocks are read
+together, and compared only if the balls around them come close enough to hold a link; then both
+trees are followed from the coarsest net down, and a pair of net points is left as soon as the distance
 between them, less how far their descendants reach, rules a link out.
 """
 
@@ -23,8 +23,10 @@ from clicklog.llm.row_keys import has_unique_ids, numbered
 from clicklog.session import cut_lineage
 from clicklog.sources.tables import read_table
 
-# Bytes of vectors in a block on average, and centres at most, whatever the number of vectors.
-BLOCK_BYTES, CENTRES = 4_000_000, 256
+# Bytes of vectors in a block at least and at most; in between, there are about BLOCKS of them.
+BLOCK_BYTES, MOST_BLOCK_BYTES, BLOCKS = 4_000_000, 32_000_000, 48
+# Centres at most, whatever the number of vectors.
+CENTRES = 256
 RADII = (0.5, 0.25)
 TILE = 1024
 
@@ -41,9 +43,9 @@ class Tree(NamedTuple):
     reach: list[np.ndarray]
 
 
-def unit(vectors: pd.Series) -> np.ndarray:
+def unit(vectors: list | np.ndarray) -> np.ndarray:
     """Vectors of one length as rows of length 1; none may overflow on the way."""
-    x = np.array(vectors.tolist(), float)
+    x = np.array(vectors, float)
     x /= np.abs(x).max(1, keepdims=True)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
@@ -146,74 +148,92 @@ def links_between(a: Tree, b: Tree, copies_a: np.ndarray, copies_b: np.ndarray,
     return degree_a, degree_b, kept
 
 
+def packed(x: np.ndarray, tree: Tree) -> bytes:
+    """``tree`` with the given vectors, in its order, in place of the unit vectors: these can take twice the room."""
+    return pickle.dumps((x, tree.starts, tree.reach))
+
+
+def unpacked(data: bytes) -> Tree:
+    x, starts, reach = pickle.loads(data)
+    return Tree(unit(x), starts, reach)
+
+
 def planted_blocks(same: DataFrame) -> DataFrame:
-    """(block, dim, middle, radius, ids, copies, tree) from different vectors (first, copies, v)."""
+    """(block, dim, middle, radius, ids, copies, tree) from different vectors (first, copies, v), each block in its own partition."""
     size = same.agg(F.sum(F.size("v") * 8.0).alias("bytes")).first()["bytes"] or 0
-    number = int(min(CENTRES, max(1, size // BLOCK_BYTES)))
+    most = max(BLOCK_BYTES, min(MOST_BLOCK_BYTES, size / BLOCKS))
+    number = int(min(CENTRES, max(1, size // most)))
     centres: dict[int, list] = {}
     for r in same.orderBy(F.xxhash64("first"), "first").limit(number).collect():
         centres.setdefault(len(r.v), []).append(r.v)
-    centres = {dim: unit(pd.Series(own)) for dim, own in centres.items()}
+    centres = {dim: unit(own) for dim, own in centres.items()}
 
     def nearest(vectors: pd.Series) -> pd.Series:
         cell, dims = np.zeros(len(vectors), np.int32), vectors.map(len).to_numpy()
         for dim, own in centres.items():
             if (dims == dim).any():
-                cell[dims == dim] = (unit(vectors[dims == dim]) @ own.T).argmax(1)
+                cell[dims == dim] = (unit(vectors[dims == dim].tolist()) @ own.T).argmax(1)
         return pd.Series(cell)
 
-    def plant(rows: pd.DataFrame) -> pd.DataFrame:
-        order, tree = cover_tree(unit(rows["v"]))
+    def plant(batches):
+        rows = list(batches)
+        if not sum(map(len, rows)):
+            return
+        rows = pd.concat(rows)
+        given = np.array(rows["v"].tolist())
+        order, tree = cover_tree(unit(given))
         middle = tree.x.mean(0)
-        return pd.DataFrame({"dim": [len(middle)], "middle": [middle], "radius": [np.linalg.norm(tree.x - middle, axis=1).max()],
-                             "ids": [rows["first"].to_numpy()[order]], "copies": [rows["copies"].to_numpy()[order]],
-                             "tree": [pickle.dumps(tuple(tree))]})
+        yield pd.DataFrame({"block": rows["block"].iloc[:1].to_numpy(), "dim": [len(middle)], "middle": [middle],
+                            "radius": [np.linalg.norm(tree.x - middle, axis=1).max()], "ids": [rows["first"].to_numpy()[order]],
+                            "copies": [rows["copies"].to_numpy()[order]], "tree": [packed(given[order], tree)]})
 
     cells = same.withColumns({"dim": F.size("v"), "cell": F.pandas_udf(nearest, "int")("v")})
     # A cell with many vectors is cut into parts; the table has at most CENTRES rows for a length of vectors.
-    parts = cells.groupBy("dim", "cell").agg(F.ceil(F.count("*") * F.col("dim") * 8 / BLOCK_BYTES).alias("parts"))
-    dealt = cells.join(F.broadcast(parts), ["dim", "cell"]).withColumn("part", F.expr("pmod(xxhash64(first), parts)"))
-    planted = dealt.groupBy("dim", "cell", "part").applyInPandas(
-        plant, "dim int, middle array<double>, radius double, ids array<long>, copies array<long>, tree binary")
-    return cut_lineage(planted.withColumn("block", F.monotonically_increasing_id()))
+    parts = cells.groupBy("dim", "cell").agg(F.ceil(F.count("*") * F.col("dim") * 8 / most).cast("int").alias("parts")).collect()
+    ends = np.cumsum([0, *(r.parts for r in parts)]).tolist()
+    places = same.sparkSession.createDataFrame([(*r, end) for r, end in zip(parts, ends)], "dim int, cell int, parts int, start int")
+    dealt = cells.join(F.broadcast(places), ["dim", "cell"]).select(
+        F.expr("CAST(start + pmod(xxhash64(first), parts) AS int)").alias("block"), "first", "copies", "v")
+    return cut_lineage(dealt.repartitionById(max(1, ends[-1]), "block").mapInPandas(
+        plant, "block int, dim int, middle array<double>, radius double, ids array<long>, copies array<long>, tree binary"))
 
 
 def links_of_unique_ids(rows: DataFrame, cosine: float) -> DataFrame:
     """(id, n_links, component) from (id, v)."""
     good = (F.size("v") > 0) & F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) \
         & F.exists("v", lambda x: x != 0)
-    same = cut_lineage(rows.where(good).groupBy("v").agg(F.min("id").alias("first"), F.count("id").alias("copies")))
+    # Equal vectors meet by 128 bits of hash, so that whole vectors move only once for each different one.
+    rows = rows.withColumn("same", F.when(good, F.struct(F.xxhash64(F.size("v"), "v").alias("x"), F.xxhash64("v", F.size("v")).alias("y"))))
+    same = cut_lineage(rows.where("same IS NOT NULL").groupBy("same")
+                       .agg(F.min("id").alias("first"), F.count("id").alias("copies"), F.first("v").alias("v")))
     planted = planted_blocks(same)
 
-    def compare(pair: pd.DataFrame) -> pd.DataFrame:
-        row = pair.iloc[0]
-        a = Tree(*pickle.loads(row["tree"]))
-        b = a if row["block"] == row["other"] else Tree(*pickle.loads(row["other_tree"]))
-        degree_a, degree_b, links = links_between(a, b, row["copies"], row["other_copies"], cosine)
-        ids = row["ids"] if a is b else np.r_[row["ids"], row["other_ids"]]
-        degree = degree_a if a is b else np.r_[degree_a, degree_b]
-        ends, some = np.array(links, np.int64).reshape(-1, 2), degree > 0
-        return pd.DataFrame({"a": np.r_[ids[ends[:, 0]], ids[some]], "b": np.r_[ids[ends[:, 1]], ids[some]],
-                             "n": np.r_[np.zeros(len(ends)), degree[some]].astype(np.int64)})
-
-    balls = planted.select("block", "dim", "middle", "radius")
+    def compare(batches):
+        for batch in batches:
+            for row in batch.to_dict("records"):
+                a = unpacked(row["tree"])
+                b = a if row["block"] == row["other_block"] else unpacked(row["other_tree"])
+                degree_a, degree_b, links = links_between(a, b, row["copies"], row["other_copies"], cosine)
+                ids = row["ids"] if a is b else np.r_[row["ids"], row["other_ids"]]
+                degree = degree_a if a is b else np.r_[degree_a, degree_b]
+                ends, some = np.array(links, np.int64).reshape(-1, 2), degree > 0
+                yield pd.DataFrame({"a": np.r_[ids[ends[:, 0]], ids[some]], "b": np.r_[ids[ends[:, 1]], ids[some]],
+                                    "n": np.r_[np.zeros(len(ends)), degree[some]].astype(np.int64)})
+
     apart = F.sqrt(F.aggregate(F.zip_with("middle", "other_middle", lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, d: s + d))
-    pairs = cut_lineage(
-        balls.join(balls.selectExpr("block AS other", "dim", "middle AS other_middle", "radius AS other_radius"), "dim")
-        .where(F.col("block") <= F.col("other"))
-        .where(apart <= F.col("radius") + F.col("other_radius") + float(np.sqrt(2 - 2 * cosine)) + 1e-6)
-        .select("block", "other"))
-    work = (pairs.join(planted.select("block", "ids", "copies", "tree"), "block")
-            .join(planted.selectExpr("block AS other", "ids AS other_ids", "copies AS other_copies", "tree AS other_tree"), "other")
-            .repartition(min(2000, max(1, pairs.count())), "block", "other"))
-    found = cut_lineage(work.groupBy("block", "other").applyInPandas(compare, "a long, b long, n long"))
+    near = ((F.col("dim") == F.col("other_dim")) & (F.col("block") <= F.col("other_block"))
+            & (apart <= F.col("radius") + F.col("other_radius") + float(np.sqrt(2 - 2 * cosine)) + 1e-6))
+    # Each task reads two written blocks: a shuffle would store every block once for each one it meets.
+    pairs = planted.hint("shuffle_replicate_nl").join(planted.select([F.col(c).alias(f"other_{c}") for c in planted.columns]), near)
+    found = cut_lineage(pairs.mapInPandas(compare, "a long, b long, n long").coalesce(
+        4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     groups = connected_components(found.where("a != b").select("a", "b"))
     degree = found.where("a = b").groupBy("a").agg(F.sum("n").alias("n"))
-    classes = (same.join(degree.withColumnRenamed("a", "first"), "first", "left")
+    classes = (same.select("same", "first", "copies").join(degree.withColumnRenamed("a", "first"), "first", "left")
                .join(groups.withColumnRenamed("id", "first"), "first", "left")
-               .select("v", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+               .select("same", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                        F.coalesce("component", "first").alias("component")))
-    return (rows.join(classes, "v", "left")
+    return (rows.select("id", "same").join(classes, "same", "left")
             .select("id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component", "id").alias("component")))
 
@@ -227,7 +247,8 @@ def embedding_links(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     an id, or have none, are vectors of their own; a null id counts as the smallest.  Other
     columns are not read.
     """
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
+    kind = "array<float>" if dict(vectors.dtypes)[vector_col] == "array<float>" else "array<double>"
+    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast(kind).alias("v"))
     if has_unique_ids(rows, "id"):
         return links_of_unique_ids(rows, cosine)
     given = numbered(rows, "id", "row")

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from clicklog.session import cut_lineage
 
+# Steps that one plan follows back; beyond them, what was found so far is written down.
+PLAN_STEPS = 3
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, component) for every id in ``links`` (columns a, b); component is its smallest id.
@@ -30,9 +33,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     if not steps:
         return links.selectExpr("a AS id", "b AS component")
     top = steps[-1]
-    for step in reversed(steps[:-1]):
+    for number, step in enumerate(reversed(steps[:-1]), 1):
         top = (step.join(top.selectExpr("id AS up", "up AS root"), "up", "left")
                .select("id", F.coalesce("root", "up").alias("up")))
+        if number % PLAN_STEPS == 0:
+            top = cut_lineage(top)
     top = cut_lineage(top)
     least = top.groupBy("up").agg(F.min(F.least("id", "up")).alias("component"))
     return top.join(least, "up").select("id", "component")

@@ -167,6 +167,19 @@ def test_embedding_links_match_brute_force(spark, monkeypatch, block_bytes):
     assert all((got[i].n_links, got[i].component) == (0, i) for i in range(900, 904))
 
 
+def test_blocks_of_embeddings_are_stored_once(spark, monkeypatch):
+    """Blocks meet by being read together, which takes one block in each partition and no copies of them in a shuffle."""
+    monkeypatch.setattr(embedding_links, "BLOCK_BYTES", 3_000)
+    x = np.random.default_rng(6).normal(size=(300, 16)).astype("f4")
+    rows = [(i, 1, v.tolist()) for i, v in enumerate(x)]
+    planted = embedding_links.planted_blocks(spark.createDataFrame(rows, "first long, copies long, v array<float>"))
+    held = [len(own) for own in planted.rdd.glom().collect()]
+    assert len(held) > 10 and max(held) == 1
+    stored = planted.collect()
+    assert sorted(i for r in stored for i in r.ids) == list(range(300))
+    assert all(embedding_links.pickle.loads(r.tree)[0].dtype == np.float32 for r in stored)
+
+
 def test_embeddings_may_share_an_id(spark):
     rows = [(7, [1.0, 0.0], "a"), (7, [0.0, 1.0], "b"), (8, [0.0, 2.0], "c"), (None, [-1.0, 0.0], "d"), (9, [-1.0, 0.01], "e"),
             (3, [0.0, 0.0, 1.0], "f")]
