@@ -2,9 +2,10 @@
 
 A window's anchor is the smallest hash among the short grams it holds, so equal windows share
 it.  Neighbouring windows with the same anchor form one passage.  Only passages whose anchor
-occurs again are looked at: equal ones become one row, and a ``judge`` then compares the
-different passages of an anchor, wherever they came from.  An anchor with very many different
-passages would be too much for one task: there each window becomes a passage of its own.
+occurs again are looked at, and equal ones become one row.  Where an anchor has several different
+passages, a ``judge`` compares them, wherever they came from; their contents are moved for that, and
+no others.  An anchor with very many different passages would be too much for one task: there each
+window becomes a passage of its own.
 """
 
 from __future__ import annotations
@@ -52,6 +53,8 @@ def passages(data: bytes, starts: np.ndarray, ends: np.ndarray, size: int, gram:
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(MIX[np.frombuffer(data, np.uint8)] * up[:len(data)], out=sums[1:])
     a, b = starts[:len(starts) - gram + 1], ends[gram - 1:]
+    if len(starts) == len(data):  # every byte is a unit: a slice is read faster than single places
+        a, b = slice(len(a)), slice(gram, None)
     grams = (sums[b] - sums[a]) * down[a]
     grams ^= grams >> np.uint64(32)
     grams *= np.uint64(0xD6E8FEB86659FD93)
@@ -61,15 +64,27 @@ def passages(data: bytes, starts: np.ndarray, ends: np.ndarray, size: int, gram:
         step = min(done, width - done)
         keys = np.minimum(keys[:-step], keys[step:])
         done += step
-    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    return np.stack([(keys[first] >> np.uint64(PLACE_BITS)).astype(np.int64), first, np.r_[first[1:], n] - 1])
+    last = np.append(np.flatnonzero(keys[1:] != keys[:-1]), n - 1)
+    return np.stack([(keys[last] >> np.uint64(PLACE_BITS)).astype(np.int64), np.append(0, last[:-1] + 1), last])
+
+
+def written(table: DataFrame) -> DataFrame:
+    """``table`` read back from Parquet files, which take a fraction of a checkpoint's space."""
+    path = work_path(table.sparkSession, "passages")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def recurring(found: DataFrame, anchors: DataFrame) -> DataFrame:
     """The passages ``found`` whose anchor occurs more than once in ``anchors``."""
     # Written first: only a join of plain inputs can be split where one anchor has very many rows.
-    again = cut_lineage(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
-    return cut_lineage(found.join(again, "anchor"))
+    again = written(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
+    return written(found.join(again, "anchor"))
+
+
+def kinds_of(places: DataFrame) -> DataFrame:
+    """One row for equal passages: (anchor, digest, copies, at), ``at`` being their first place."""
+    return places.groupBy("anchor", "digest").agg(F.count("id").alias("copies"), F.min(F.struct("id", "first", "last")).alias("at"))
 
 
 def in_buckets(docs: DataFrame) -> DataFrame:
@@ -88,17 +103,17 @@ def with_ranges(docs: DataFrame, ranges: DataFrame, how: str = "left") -> DataFr
     return docs.join(ranges.hint("shuffle_hash"), "id", how)
 
 
-def split_crowded(places: DataFrame, docs: DataFrame, units: Callable[[str | None], Units], size: int) -> DataFrame:
-    """``places`` with the passages of crowded anchors replaced by their recurring single windows.
+def split_crowded(places: DataFrame, kinds: DataFrame, docs: DataFrame, units: Callable[[str | None], Units],
+                  size: int) -> tuple[DataFrame, DataFrame]:
+    """Both tables with the passages of crowded anchors replaced by their recurring single windows.
 
     A single window's anchor is its own hash (below zero, unlike all others), so equal windows
     meet as copies and no different ones do.
     """
-    crowded = cut_lineage(places.select("anchor", "digest").distinct().groupBy("anchor").count()
-                          .where(F.col("count") > MOST_COMPARED).select("anchor"))
+    crowded = cut_lineage(kinds.where(F.col("kinds") > MOST_COMPARED).select("anchor").distinct())
     n = crowded.count()
     if not n:
-        return places
+        return places, kinds
     crowded = maybe_broadcast(crowded, n, MOST_BROADCAST)
 
     def single(batches):
@@ -114,17 +129,20 @@ def split_crowded(places: DataFrame, docs: DataFrame, units: Callable[[str | Non
 
     runs = places.join(crowded, "anchor").groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
     windows = with_ranges(docs, runs, "inner").select("id", "text", "runs").mapInPandas(single, places.schema)
-    return places.join(crowded, "anchor", "left_anti").unionByName(recurring(windows, windows))
+    windows = recurring(windows, windows)
+    return (places.join(crowded, "anchor", "left_anti").unionByName(windows),
+            kinds.where(F.col("kinds") <= MOST_COMPARED).unionByName(kinds_of(windows).withColumn("kinds", F.lit(1).cast("long"))))
 
 
 def repeated_ranges(docs: DataFrame, units: Callable[[str | None], Units], size: int, gram: int,
-                    judge: Callable[[list[tuple]], list[tuple[list, list]]]) -> DataFrame:
+                    judge: Callable[[list[tuple]], list[tuple[list, list]]], keep_first: bool) -> DataFrame:
     """(id, ranges) for documents with units to remove; ranges are pairs (from, to) of unit numbers.
 
     ``docs`` has columns id and text and comes from :func:`in_buckets`; no two rows share an id, and none is null.  ``judge`` gets
     an anchor's different passages as tuples (content, copies, id, first) and returns, for each,
     the window offsets to remove wherever the passage occurs, and those to remove everywhere but
-    at its first place.
+    at its first place.  A passage without others at its anchor needs no judge: its copies go, the
+    first one only without ``keep_first``.
     """
     key = docs.schema["id"].dataType.simpleString()
 
@@ -154,8 +172,10 @@ def repeated_ranges(docs: DataFrame, units: Callable[[str | None], Units], size:
 
     found = docs.mapInPandas(find, f"anchor long, digest long, id {key}, first int, last int")
     anchors = docs.select("text").mapInPandas(find_anchors, "anchor long")
-    places = split_crowded(recurring(found, anchors), docs, units, size)
-    kinds = places.groupBy("anchor", "digest").agg(F.count("id").alias("copies"), F.min(F.struct("id", "first", "last")).alias("at"))
+    places = recurring(found, anchors)
+    kinds = written(kinds_of(places))
+    kinds = written(kinds.join(kinds.groupBy("anchor").agg(F.count("digest").alias("kinds")), "anchor"))
+    places, kinds = split_crowded(places, kinds, docs, units, size)
 
     def read(batches):
         for batch in batches:
@@ -166,7 +186,7 @@ def repeated_ranges(docs: DataFrame, units: Callable[[str | None], Units], size:
                           data[starts[w["at"]["first"]]:ends[w["at"]["last"] + size - 1]]) for w in wanted]
             yield pd.DataFrame(rows, columns=["anchor", "digest", "copies", "id", "first", "content"])
 
-    wanted = kinds.groupBy(F.col("at.id").alias("id")).agg(F.collect_list(F.struct("anchor", "digest", "copies", "at")).alias("wanted"))
+    wanted = kinds.where("kinds > 1").groupBy(F.col("at.id").alias("id")).agg(F.collect_list(F.struct("anchor", "digest", "copies", "at")).alias("wanted"))
     contents = with_ranges(docs, wanted, "inner").select("text", "wanted").mapInPandas(
         read, f"anchor long, digest long, copies long, id {key}, first int, content binary")
 
@@ -189,6 +209,10 @@ def repeated_ranges(docs: DataFrame, units: Callable[[str | None], Units], size:
     judged = contents.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
         compare, f"anchor long, digest long, fid {key}, ffirst int, always array<int>, later array<int>")
     # Offsets come as pairs (from, to) in one flat array.
+    every, none = "array(0, at.last - at.first)", "cast(array() AS array<int>)"
+    alone = kinds.where("kinds = 1 AND copies > 1").selectExpr(
+        "anchor", "digest", "at.id AS fid", "at.first AS ffirst", f"{none if keep_first else every} AS always", f"{every if keep_first else none} AS later")
+    judged = judged.unionByName(alone)
     cut = places.join(judged, ["anchor", "digest"]).withColumn(
         "o", F.when((F.col("id") == F.col("fid")) & (F.col("first") == F.col("ffirst")), F.col("always"))
         .otherwise(F.concat("always", "later")))

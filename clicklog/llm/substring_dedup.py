@@ -110,7 +110,7 @@ def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     def cut(source):
         source = in_buckets(source)
-        ranges = repeated_ranges(source, word_units, size, gram, judge)
+        ranges = repeated_ranges(source, word_units, size, gram, judge, keep_first=False)
         key = source.schema["id"].dataType.simpleString()
         return with_ranges(source, ranges).mapInPandas(remove, f"id {key}, text string, n_words long, n_removed long")
 

@@ -59,8 +59,8 @@ def suffix_array(text: bytes) -> list[int]:
 
 def byte_units(text: str | None) -> tuple[bytes, np.ndarray, np.ndarray]:
     data = (text or "").encode()
-    starts = np.arange(len(data), dtype=np.int64)
-    return data, starts, starts + 1
+    edges = np.arange(len(data) + 1, dtype=np.int64)
+    return data, edges[:-1], edges[1:]
 
 
 # Bytes of UTF-8 stay below 255, so that all can move up by one and leave zero for the ends.
@@ -69,11 +69,14 @@ UP = bytes(min(b + 1, 255) for b in range(256))
 
 def later_windows(own: list[tuple], size: int) -> list[tuple[list, list]]:
     """For each passage (content, copies, id, first): windows seen earlier in another one, and all others."""
-    if len(own) == 1:
-        n = len(own[0][0]) - size + 1
-        return [([], [0, n - 1] if own[0][1] > 1 else [])]
+    out = [([], [0, len(content) - size] if copies > 1 else []) for content, copies, *_ in own]
+    # All windows of a passage hold its middle, so one whose middle is found nowhere else shares none.
+    every = b"\0".join(content for content, *_ in own)
+    middles = [content[len(content) - size:size] for content, *_ in own]
     # In order of place, so that the smallest start of equal windows is their first place.
-    places = sorted(range(len(own)), key=lambda p: own[p][2:])
+    places = sorted((p for p, middle in enumerate(middles) if every.find(middle) != every.rfind(middle)), key=lambda p: own[p][2:])
+    if len(places) < 2:
+        return out
     text = b"".join(own[p][0].translate(UP) + b"\0" for p in places)
     ends = np.cumsum([len(own[p][0]) + 1 for p in places])
     able = np.ones(len(text), bool)
@@ -86,7 +89,6 @@ def later_windows(own: list[tuple], size: int) -> list[tuple[list, list]]:
     first = np.minimum.reduceat(starts, new).repeat(np.diff(np.r_[new, len(starts)]))
     seen = np.zeros(len(text), bool)
     seen[starts] = starts != first
-    out: list = [None] * len(own)
     for p, end in zip(places, ends.tolist()):
         content, copies, *_ = own[p]
         flags = seen[end - len(content) - 1:end - size]
@@ -95,7 +97,7 @@ def later_windows(own: list[tuple], size: int) -> list[tuple[list, list]]:
 
 
 def remove_earlier_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 100,
-                           gram: int = 16) -> DataFrame:
+                           gram: int = 32) -> DataFrame:
     """(id, kept, n_bytes, n_removed, n_spans): UTF-8 bytes left when strings of ``size`` bytes stay only at their first place.
 
     The first place has the smallest id (null before all others), then the smallest start.  ``kept`` is binary, as a cut
@@ -115,7 +117,7 @@ def remove_earlier_strings(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     def cut(source):
         source = in_buckets(source)
-        ranges = repeated_ranges(source, byte_units, size, gram, lambda own: later_windows(own, size))
+        ranges = repeated_ranges(source, byte_units, size, gram, lambda own: later_windows(own, size), keep_first=True)
         key = source.schema["id"].dataType.simpleString()
         return with_ranges(source, ranges).mapInPandas(remove, f"id {key}, kept binary, n_bytes long, n_removed long, n_spans long")
 

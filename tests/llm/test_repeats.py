@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from clicklog.llm import suffix_dedup
 from clicklog.llm.substring_dedup import remove_shared_passages
 from clicklog.llm.suffix_dedup import remove_earlier_strings
 
@@ -65,3 +66,12 @@ def test_row_given_twice(spark):
 def test_null_id(spark):
     docs = corpus()
     check(spark, [(None, docs[0][1])] + docs)
+
+
+def test_only_passages_that_share_a_window_are_sorted(monkeypatch):
+    sizes, sort = [], suffix_dedup.suffix_array
+    monkeypatch.setattr(suffix_dedup, "suffix_array", lambda text: sizes.append(len(text)) or sort(text))
+    strangers = [(b"abcdeANCHORfghij", 1, 1, 0), (b"klmnoANCHORpqrst", 3, 2, 0)]
+    assert suffix_dedup.later_windows(strangers, 12) == [([], []), ([], [0, 4])] and not sizes
+    late = (b"bcdeANCHORfghijk", 1, 3, 0)  # its first four windows are those of the first passage from its second on
+    assert suffix_dedup.later_windows([*strangers, late], 12) == [([], []), ([], [0, 4]), ([0, 3], [])] and sizes == [34]
