@@ -16,7 +16,7 @@ from clicklog.operators.dedupe import dedupe_by_key, upsert_impressions
 from clicklog.operators.encode import label_encode, stratified_folds, target_encode
 from clicklog.operators.evaluate import auc
 from clicklog.operators.history import click_gaps, history_counts
-from clicklog.operators.ranking import global_rank, ntile_from_rank, running_total
+from clicklog.operators.ranking import global_rank, ntile_from_rank, rank_within_groups, running_total
 
 
 def test_list_length_and_elements(spark):
@@ -195,6 +195,17 @@ def test_running_total_spans_partitions(spark):
         assert r["one_cum"] == r["id"] // 2 + 1
 
 
+def test_rows_of_a_large_group_stay_spread(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a table too large for Spark to decide by itself
+    try:
+        ranked = rank_within_groups(spark.range(4000).withColumn("g", F.lit(0)), ["g"], ["id"], "r", partitions=4)
+        got = ranked.select("id", "r", F.spark_partition_id().alias("at")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert all(row.r == row.id for row in got) and len({row["at"] for row in got}) == 4
+
+
 def test_label_encode_numeric_and_text_order(spark):
     df = spark.createDataFrame([(1, 10, "b"), (2, 2, "B"), (3, None, "a"), (4, 10, "")],
                                "instance_id long, n long, s string")
