@@ -251,3 +251,12 @@ def test_auc_ties_half(spark):
     # pairs: (0.9 vs 0.9) .5, (0.9 vs .1) 1, (.5 vs .9) 0, (.5 vs .1) 1 -> 2.5 / 4
     assert got["r"] == (2, 2, 0.625)
     assert got["s"][2] is None
+
+
+def test_rows_move_to_their_key_before_features_are_gathered(spark):
+    families = [CountFamily("k", "k", ("a", "b"))]
+    df = spark.createDataFrame([(i, i % 3, i % 2, i % 5) for i in range(30)], "instance_id long, k long, a long, b long").localCheckpoint()
+    found = count_ratio(df, families)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.index("Generate") < plan.index("Exchange hashpartitioning") and plan.count("Exchange hashpartitioning") == 1
+    assert {(r.a_k_cnt, r.b_k_cnt) for r in found.collect()} == {(5, 2)}
